@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Leading or trailing ASCII white space (space, tab, line feed, vertical tab, form feed, return).
+WHITESPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+
 
 def strip_whitespace(col) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, WHITESPACE_EDGES, "")
 
 
 def is_decimal_text(col) -> Column:

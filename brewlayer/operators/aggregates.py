@@ -51,6 +51,15 @@ def observe_count(df: DataFrame, name: str):
     return df.observe(obs, F.count(F.lit(1)).alias("n_rows")), obs
 
 
+def observed_rows(obs, df: DataFrame) -> int:
+    """Rows counted by an observation; if Spark never ran the observed plan (an
+    input optimised away as empty), the frame is counted directly."""
+    try:
+        return int(obs.get.get("n_rows", 0))
+    except Exception:
+        return df.count()
+
+
 def audit_frame(spark, counts: dict[str, int]) -> DataFrame:
     """A (stage, n_rows) table of recorded counts, in the given order."""
     rows = [(stage, int(n)) for stage, n in counts.items()]

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.aggregates import observe_count
+from ..operators.aggregates import observe_count, observed_rows
 from ..operators.cleaning import clean_records
 from ..session import work_dir
 from ..sources.listing import latest_snapshot_key, snapshot_at_rank
@@ -61,8 +61,8 @@ def publish_silver(raw: DataFrame, path: str) -> DataFrame:
     raw_obs, raw_counter = observe_count(raw, "raw_rows")
     silver, silver_counter = observe_count(clean_records(raw_obs), "silver_rows")
     write_partitioned(silver, path)
-    n_raw = raw_counter.get.get("n_rows", 0)
-    n_silver = silver_counter.get.get("n_rows", 0)
+    n_raw = observed_rows(raw_counter, raw)
+    n_silver = observed_rows(silver_counter, silver)
     log.info("silver table %s written: %s raw rows, %s silver rows", path, n_raw, n_silver)
     back = read_partitioned(raw.sparkSession, path)
     back.counts = {"raw": n_raw, "silver": n_silver}

@@ -10,10 +10,11 @@ from ..functions.text import PROFILE_PLACE, clean_text
 from ..operators.aggregates import count_by, top_k, top_k_per_group
 from ..operators.cleaning import flag_is_true, where_flag
 from ..operators.quality import state_collisions, validate_silver
-from ..schemas import TYPE_COUNTRY_SCHEMA
+from ..schemas import BREWERY_TYPES, TYPE_COUNTRY_SCHEMA
 from ..session import work_dir
 from ..sources.parquet import read_report, write_report
 from . import common
+from . import sqltext as sql
 
 
 def type_country_report(silver: DataFrame) -> DataFrame:
@@ -152,3 +153,74 @@ def approx_top_states(spark: SparkSession, root: str, min_share: float = 0.01) -
     total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("total", total).where(F.col("n") >= F.lit(min_share) * F.col("total")) \
         .select("state", F.col("n").cast("double").alias("approx_rows"))
+
+
+# Reference SQL (DuckDB) over the same tables, one constant per query above.
+_SILVER = f"({sql.silver(sql.snapshot_rows(1), read_back=True)})"
+
+GOLD_TYPE_COUNTRY_REPORT_SQL = f"SELECT brewery_type, country, count(*) AS count FROM {_SILVER} GROUP BY 1, 2"
+
+REPORT_PARQUET_ROUNDTRIP_SQL = GOLD_TYPE_COUNTRY_REPORT_SQL
+
+ACTIVE_COUNT_BY_STATE_SQL = (
+    f"SELECT state, count(id) AS total_breweries FROM {_SILVER} WHERE active_status = 'true' GROUP BY 1")
+
+GOLD_TOP_ACTIVE_STATES_SQL = (
+    f"SELECT * FROM ({ACTIVE_COUNT_BY_STATE_SQL}) ORDER BY total_breweries DESC, state ASC NULLS LAST LIMIT 10")
+
+TOP_K_STATES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY total_breweries DESC, state ASC NULLS LAST) AS INTEGER) AS rank, "
+    f"state, total_breweries FROM ({ACTIVE_COUNT_BY_STATE_SQL}) ORDER BY rank LIMIT 10")
+
+ACTIVE_FILTER_SQL = f"SELECT * FROM {_SILVER} WHERE active_status = 'true'"
+
+COUNT_BY_COUNTRY_SQL = (
+    f"SELECT country, count(*) AS n_breweries, count(*) FILTER (WHERE active_status = 'true') AS n_active "
+    f"FROM {_SILVER} GROUP BY 1")
+
+TOP_STATES_BY_COUNTRY_SQL = f"""
+SELECT country, rank, state, n_active FROM (
+  SELECT country, state, n_active,
+    CAST(row_number() OVER (PARTITION BY country ORDER BY n_active DESC, state ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT country, state, count(id) AS n_active FROM {_SILVER} WHERE active_status = 'true' GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+TOP_CITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_active DESC, country ASC NULLS LAST, state ASC NULLS LAST, city ASC NULLS LAST) AS INTEGER) AS rank,
+  country, state, city, n_active
+FROM (SELECT country, state, city, count(*) AS n_active FROM {_SILVER}
+      WHERE active_status = 'true' AND city IS NOT NULL GROUP BY 1, 2, 3)
+ORDER BY rank LIMIT 10
+"""
+
+COORDINATE_COVERAGE_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS n_rows,
+  count(*) FILTER (WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) AS n_mapped,
+  count(*) FILTER (WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) / count(*) AS share_mapped
+FROM {_SILVER} GROUP BY 1
+"""
+
+STATE_NAME_COLLISIONS_SQL = f"""
+SELECT state, count(DISTINCT country) AS n_countries, list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)) AS countries,
+  count(*) AS n_rows
+FROM {_SILVER} WHERE state IS NOT NULL GROUP BY 1 HAVING count(DISTINCT country) >= 2
+"""
+
+SILVER_VALIDATION_SQL = f"""
+WITH s AS {_SILVER}, checks AS (
+SELECT 'id_unique' AS check_name, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS failing_rows FROM (SELECT id, count(*) AS n FROM s GROUP BY 1)
+UNION ALL SELECT 'required_present', count(*) FILTER (WHERE id IS NULL OR name IS NULL OR state IS NULL OR country IS NULL OR brewery_type IS NULL) FROM s
+UNION ALL SELECT 'flag_domain', count(*) FILTER (WHERE active_status IS NULL OR active_status NOT IN ('true', 'false')) FROM s
+UNION ALL SELECT 'type_domain', count(*) FILTER (WHERE brewery_type IS NULL OR brewery_type NOT IN ({', '.join(sql.q(t) for t in BREWERY_TYPES)})) FROM s
+UNION ALL SELECT 'latitude_range', count(*) FILTER (WHERE latitude IS NOT NULL AND NOT latitude BETWEEN -90 AND 90) FROM s
+UNION ALL SELECT 'longitude_range', count(*) FILTER (WHERE longitude IS NOT NULL AND NOT longitude BETWEEN -180 AND 180) FROM s
+UNION ALL SELECT 'blank_state', count(*) FILTER (WHERE state IS NULL OR state = '') FROM s)
+SELECT check_name, failing_rows, failing_rows = 0 AS passed FROM checks
+"""
+
+APPROX_TOP_STATES_SQL = f"""
+SELECT state, CAST(n AS DOUBLE) AS approx_rows FROM (
+  SELECT {sql.place('state')} AS state, count(*) AS n, sum(count(*)) OVER () AS total FROM brewery_records GROUP BY 1)
+WHERE n >= 0.01 * total
+"""

@@ -19,6 +19,7 @@ from ..session import work_dir
 from ..sources.listing import snapshot_listing
 from ..sources.parquet import read_partitioned, write_partitioned, write_partitions
 from . import common
+from . import sqltext as sql
 
 
 def listed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +115,8 @@ def upsert_silver(silver_path: str, new_rows: DataFrame) -> dict:
     interruption, or a second run, converges on the same table.
     """
     spark = new_rows.sparkSession
+    # An empty partition value is stored as the default folder and reads back as null.
+    new_rows = new_rows.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in SILVER_PARTITIONS})
     current = read_partitioned(spark, silver_path)
     changed_ids = snapshot_diff(new_rows, current).select("id")
     old_parts = current.join(changed_ids, "id", "left_semi").select(*SILVER_PARTITIONS)
@@ -143,3 +146,90 @@ def silver_incremental_upsert(spark: SparkSession, root: str) -> DataFrame:
     _, newest = common.snapshot_raw(spark, root, rank=1)
     upsert_silver(path, clean_records(newest))
     return read_partitioned(spark, path)
+
+
+# Reference SQL (DuckDB) over the same tables, one constant per query above.
+_LISTED = "(SELECT * FROM brewery_records WHERE snapshot_key IN (SELECT key FROM snapshot_files))"
+_PER_SNAPSHOT = f"({sql.silver(_LISTED, keys=('snapshot_key', 'id'))})"
+
+SILVER_ALL_SNAPSHOTS_SQL = f"SELECT * FROM {_PER_SNAPSHOT}"
+
+ACTIVE_COUNTS_BY_SNAPSHOT_SQL = f"""
+SELECT snapshot_key, count(*) AS n_total, count(*) FILTER (WHERE active_status = 'true') AS n_active,
+  count(*) FILTER (WHERE active_status = 'false') AS n_inactive
+FROM {_PER_SNAPSHOT} GROUP BY 1
+"""
+
+TYPE_COUNTRY_TREND_SQL = (
+    f"SELECT snapshot_key, brewery_type, NULLIF(country, '') AS country, count(*) AS count FROM {_PER_SNAPSHOT} GROUP BY 1, 2, 3")
+
+_TIMED = f"""(SELECT key, t, row_number() OVER (ORDER BY t, key) AS idx FROM (
+  SELECT key, {sql.name_time('key')} AS t FROM (SELECT DISTINCT snapshot_key AS key FROM brewery_records)) WHERE t IS NOT NULL)"""
+
+BREWERY_LIFETIMES_SQL = f"""
+WITH snaps AS {_TIMED}, pairs AS (SELECT DISTINCT snapshot_key AS key, id FROM brewery_records WHERE id IS NOT NULL)
+SELECT id, min(t) AS first_seen, max(t) AS last_seen, count(*) AS n_snapshots,
+  bool_or(idx = (SELECT max(idx) FROM snaps)) AS present_in_last
+FROM pairs JOIN snaps USING (key) GROUP BY id
+"""
+
+_TIMED_SILVER = f"""(SELECT s.*, snaps.idx, snaps.t FROM ({sql.silver('brewery_records', keys=('snapshot_key', 'id'))}) s
+  JOIN {_TIMED} snaps ON s.snapshot_key = snaps.key)"""
+
+OPENINGS_AND_CLOSURES_BY_SNAPSHOT_SQL = f"""
+WITH s AS {_TIMED_SILVER}, snaps AS {_TIMED},
+cur AS (SELECT snaps.key AS snapshot_key, snaps.idx FROM snaps)
+SELECT c.snapshot_key,
+  (SELECT count(*) FROM s WHERE s.idx = c.idx AND NOT EXISTS (SELECT 1 FROM s e WHERE e.id = s.id AND e.idx < c.idx)) AS n_new,
+  (SELECT count(*) FROM s p WHERE p.idx = c.idx - 1 AND NOT EXISTS (SELECT 1 FROM s n WHERE n.id = p.id AND n.idx = c.idx)) AS n_gone,
+  (SELECT count(*) FROM s p JOIN s n ON p.id = n.id WHERE p.idx = c.idx - 1 AND n.idx = c.idx
+     AND p.active_status = 'true' AND n.active_status = 'false') AS n_newly_inactive
+FROM cur c
+"""
+
+_SILVER_COLS_EQ = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in SILVER_COLUMNS)
+
+SNAPSHOT_DIFF_LATEST_SQL = f"""
+WITH a AS ({sql.silver(sql.snapshot_rows(1))}), b AS ({sql.silver(sql.snapshot_rows(2))})
+SELECT coalesce(a.id, b.id) AS id,
+  CASE WHEN b.id IS NULL THEN 'added' WHEN a.id IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+  CASE WHEN a.id IS NULL OR b.id IS NULL THEN CAST([] AS VARCHAR[]) ELSE
+    list_filter([{', '.join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in SILVER_COLUMNS)}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM a FULL OUTER JOIN b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR NOT ({_SILVER_COLS_EQ})
+"""
+
+BREWERY_HISTORY_SCD2_SQL = f"""
+WITH s AS {_TIMED_SILVER}, snaps AS {_TIMED},
+flagged AS (
+  SELECT s.*, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+    OR NOT ({' AND '.join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in SILVER_COLUMNS)}) THEN 1 ELSE 0 END AS starts
+  FROM s WINDOW w AS (PARTITION BY id ORDER BY idx)),
+versioned AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS version FROM flagged),
+runs AS (SELECT id, version, min(idx) AS first_idx, max(idx) AS last_idx FROM versioned GROUP BY 1, 2)
+SELECT {', '.join(f'v.{c}' for c in SILVER_COLUMNS)}, f.t AS valid_from, nx.t AS valid_to, nx.t IS NULL AS is_current
+FROM runs r JOIN versioned v ON v.id = r.id AND v.idx = r.first_idx
+JOIN snaps f ON f.idx = r.first_idx LEFT JOIN snaps nx ON nx.idx = r.last_idx + 1
+"""
+
+SILVER_INCREMENTAL_UPSERT_SQL = f"SELECT * FROM {sql.silver(sql.snapshot_rows(1), read_back=True)}"
+
+DUPLICATE_IDS_IN_SNAPSHOT_SQL = f"""
+SELECT snapshot_key, id, sum(c) AS n_copies, count(*) AS n_versions FROM (
+  SELECT snapshot_key, {sql.RAW_LIST}, count(*) AS c FROM brewery_records WHERE id IS NOT NULL
+  GROUP BY ALL) GROUP BY 1, 2 HAVING sum(c) > 1
+"""
+
+_WHITE = "^[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*$"
+
+NULL_PROFILE_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT snapshot_key, '{f}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {f} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {f} IS NOT NULL AND regexp_matches({f}, {sql.q(_WHITE)})) AS n_blank "
+    f"FROM brewery_records GROUP BY 1" for f in RAW_FIELDS)
+
+DEDUP_BY_ID_ORDERED_SQL = f"""
+SELECT snapshot_key, {sql.RAW_LIST} FROM (
+  SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY k.rank, {', '.join(f'r.{f} ASC NULLS LAST' for f in RAW_FIELDS)}) AS rn
+  FROM brewery_records r JOIN (SELECT key, row_number() OVER (ORDER BY last_modified DESC, key DESC) AS rank FROM snapshot_files) k
+  ON r.snapshot_key = k.key) WHERE rn = 1
+"""

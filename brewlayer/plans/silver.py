@@ -17,12 +17,13 @@ from ..operators.clusters import near_duplicate_ids
 from ..operators.dedup import asc_nulls_last, deduplicate, keep_first
 from ..operators.quality import invalid_coordinates as invalid_coordinate_rows
 from ..operators.quality import integrity_problems, quarantine, type_spelling_variants as spelling_variants
-from ..schemas import RAW_FIELDS, SILVER_PARTITIONS
+from ..schemas import BREWERY_TYPES, RAW_FIELDS, REQUIRED_FIELDS, SILVER_PARTITIONS
 from ..session import work_dir
 from ..sources.listing import latest_snapshot, snapshot_listing as rank_snapshots
 from ..sources.parquet import read_partitioned, write_partitioned, write_report
 from ..sources.tables import read_table
 from . import common
+from . import sqltext as sql
 
 
 def latest_snapshot_key(spark: SparkSession, root: str, prefix: str = "breweries_") -> DataFrame:
@@ -39,7 +40,9 @@ def snapshot_name_time(spark: SparkSession, root: str) -> DataFrame:
     """Time written in each key next to the modification time; a large lag marks a re-upload."""
     l = common.listing(spark, root)
     t = name_time("key")
-    lag = F.when(t.isNotNull(), F.col("last_modified").cast("long") - t.cast("long"))
+    micros = F.unix_micros(F.col("last_modified")) - F.unix_micros(t)
+    # Whole seconds, truncated toward zero.
+    lag = F.when(t.isNotNull(), (micros / F.lit(1_000_000)).cast("long"))
     return l.select("key", t.alias("name_time"), lag.cast("bigint").alias("lag_seconds"))
 
 
@@ -66,9 +69,12 @@ def silver_clean_empty_input(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """One whole raw copy per id of the newest snapshot (null ids: one row)."""
+    """One whole raw copy per id of the newest snapshot (null ids: one row).
+
+    Any copy would do; the first in field order is kept so reruns agree.
+    """
     _, raw = common.snapshot_raw(spark, root)
-    return deduplicate(raw.select(*RAW_FIELDS), ["id"])
+    return keep_first(raw.select(*RAW_FIELDS), ["id"])
 
 
 def required_fields_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -177,3 +183,88 @@ def ascii_fold_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with Latin diacritics folded to ASCII (other scripts unchanged)."""
     docs = read_table(spark, root, "documents")
     return docs.select("doc_id", ascii_fold("text").alias("text_ascii"))
+
+
+# Reference SQL (DuckDB) over the same tables, one constant per query above.
+LATEST_SNAPSHOT_KEY_SQL = (
+    "SELECT key, last_modified FROM snapshot_files WHERE starts_with(key, 'breweries_') "
+    "ORDER BY last_modified DESC, key DESC LIMIT 1")
+
+SNAPSHOT_LISTING_SQL = (
+    "SELECT key, last_modified, size_bytes, CAST(row_number() OVER (ORDER BY last_modified DESC, key DESC) AS INTEGER) "
+    "AS rank FROM snapshot_files WHERE starts_with(key, 'breweries_')")
+
+SNAPSHOT_NAME_TIME_SQL = f"""
+SELECT key, name_time, CAST(trunc(epoch_us(last_modified) / 1000000.0 - epoch_us(name_time) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM (SELECT key, last_modified, {sql.name_time('key')} AS name_time FROM snapshot_files)
+"""
+
+SNAPSHOT_INTEGRITY_SQL = """
+WITH listed AS (SELECT key, size_bytes FROM snapshot_files WHERE starts_with(key, 'breweries_')),
+counts AS (SELECT snapshot_key AS key, count(*) AS n_rows FROM brewery_records GROUP BY 1)
+SELECT l.key, 'empty_object' AS problem, coalesce(c.n_rows, 0) AS n_rows FROM listed l LEFT JOIN counts c USING (key) WHERE l.size_bytes = 0
+UNION ALL
+SELECT l.key, 'no_records', 0 FROM listed l LEFT JOIN counts c USING (key) WHERE l.size_bytes > 0 AND c.n_rows IS NULL
+UNION ALL
+SELECT c.key, 'unlisted', c.n_rows FROM counts c WHERE c.key NOT IN (SELECT key FROM snapshot_files)
+"""
+
+SILVER_CLEAN_SQL = f"SELECT * FROM {sql.silver(sql.snapshot_rows(1), read_back=True)}"
+
+CONFORM_SILVER_SCHEMA_SQL = f"SELECT * FROM {sql.silver(sql.snapshot_rows(1))}"
+
+PARTITIONED_SILVER_ROUNDTRIP_SQL = SILVER_CLEAN_SQL
+
+DEDUP_BY_ID_SQL = f"SELECT {sql.RAW_LIST} FROM {sql.first_copy(sql.snapshot_rows(1))}"
+
+REQUIRED_FIELDS_FILTER_SQL = (
+    f"SELECT {sql.RAW_LIST} FROM {sql.snapshot_rows(1)} WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_FIELDS))
+
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT * FROM (SELECT {sql.RAW_LIST}, list_filter([{', '.join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in REQUIRED_FIELDS)}], lambda x: x IS NOT NULL) AS missing_fields
+FROM {sql.snapshot_rows(1)}) WHERE len(missing_fields) > 0
+"""
+
+NORMALIZE_TEXT_PROFILES_SQL = f"""
+SELECT id, {sql.name('name')} AS name, {sql.btype('brewery_type')} AS brewery_type, {sql.place('city')} AS city,
+  {sql.place('state')} AS state, {sql.place('country')} AS country FROM {sql.snapshot_rows(1)}
+"""
+
+MERGE_ADDRESS_SQL = f"SELECT id, concat_ws(', ', address_1, address_2, address_3) AS address FROM {sql.snapshot_rows(1)}"
+
+CAST_COORDINATES_SQL = f"""
+SELECT id, latitude, longitude, {sql.decimal('latitude')} AS latitude_value, {sql.decimal('longitude')} AS longitude_value
+FROM {sql.snapshot_rows(1)}
+"""
+
+ACTIVE_FLAG_SQL = f"""
+SELECT id, {sql.btype('brewery_type')} AS brewery_type, NOT contains({sql.btype('brewery_type')}, 'closed') AS active_status
+FROM {sql.snapshot_rows(1)}
+"""
+
+DROP_UNUSED_COLUMNS_SQL = (
+    "SELECT snapshot_key, id, name, brewery_type, city, postal_code, country, longitude, latitude, state, street "
+    f"FROM {sql.snapshot_rows(1)}")
+
+INVALID_COORDINATES_SQL = f"""
+SELECT id, latitude, longitude, problem FROM (
+  SELECT id, latitude, longitude,
+    CASE WHEN (latitude IS NOT NULL AND {sql.decimal('latitude')} IS NULL)
+           OR (longitude IS NOT NULL AND {sql.decimal('longitude')} IS NULL) THEN 'unparsable'
+         WHEN NOT coalesce({sql.decimal('latitude')} BETWEEN -90 AND 90, TRUE)
+           OR NOT coalesce({sql.decimal('longitude')} BETWEEN -180 AND 180, TRUE) THEN 'out_of_range' END AS problem
+  FROM {sql.snapshot_rows(1)}) WHERE problem IS NOT NULL
+"""
+
+TYPE_SPELLING_VARIANTS_SQL = f"""
+SELECT brewery_type AS raw_type, {sql.btype('brewery_type')} AS clean_type, count(*) AS n_rows,
+  {sql.btype('brewery_type')} IN ({', '.join(sql.q(t) for t in BREWERY_TYPES)}) AS in_domain
+FROM {sql.snapshot_rows(1)} WHERE brewery_type IS NOT NULL GROUP BY brewery_type
+"""
+
+SILVER_PARTITION_COUNTS_SQL = f"SELECT country, state, count(*) AS n_rows FROM ({SILVER_CLEAN_SQL}) GROUP BY 1, 2"
+
+SILVER_COUNTRY_SLICE_SQL = f"SELECT * FROM ({SILVER_CLEAN_SQL}) WHERE country = 'united states'"
+
+ASCII_FOLD_SQL = f"SELECT doc_id, {sql.fold('text')} AS text_ascii FROM documents"
