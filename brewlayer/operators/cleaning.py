@@ -116,11 +116,18 @@ def clean_records(raw: DataFrame, keys: Sequence[str] = ("id",), ordered: bool =
             one = keep_first(raw, keys, asc_nulls_last(*payload))
         else:
             one = deduplicate(raw, keys)
+    return clean_rows(one, extra)
+
+
+def clean_rows(one: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The row-by-row silver steps, for rows already reduced to one per key:
+    required fields, text profiles, merged address, parsed coordinates, flag,
+    declared schema (``extra`` key columns in front)."""
     kept = require(one)
     cleaned = normalize_profiles(kept)
     cleaned = merge_columns(cleaned, ["address_1", "address_2", "address_3"], "address")
     cleaned = to_double(cleaned, ["latitude", "longitude"])
     cleaned = flag_absent(cleaned, "brewery_type", "closed", "active_status")
     cleaned = drop_columns(cleaned)
-    schema = T.StructType([raw.schema[k] for k in extra] + list(SILVER_SCHEMA.fields))
+    schema = T.StructType([one.schema[k] for k in extra] + list(SILVER_SCHEMA.fields))
     return conform(cleaned, schema)
