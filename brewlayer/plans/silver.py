@@ -268,3 +268,13 @@ SILVER_PARTITION_COUNTS_SQL = f"SELECT country, state, count(*) AS n_rows FROM (
 SILVER_COUNTRY_SLICE_SQL = f"SELECT * FROM ({SILVER_CLEAN_SQL}) WHERE country = 'united states'"
 
 ASCII_FOLD_SQL = f"SELECT doc_id, {sql.fold('text')} AS text_ascii FROM documents"
+
+
+def ascii_fold_full_transliteration(spark: SparkSession, root: str) -> DataFrame:
+    """Names and places of every raw record transliterated to ASCII from any script."""
+    from ..functions.transliterate import transliterate
+    from ..session import ship_package
+
+    ship_package(spark)
+    recs = common.records(spark, root)
+    return recs.select("snapshot_key", "id", *[transliterate(c).alias(c) for c in ("name", "city", "state", "country")])
