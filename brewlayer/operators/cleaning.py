@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import parse_decimal
 from ..functions.text import PROFILE_NAME, PROFILE_PLACE, PROFILE_TYPE, clean_text
-from ..schemas import RAW_FIELDS, REQUIRED_FIELDS, SILVER_SCHEMA, UNUSED_FIELDS
+from ..schemas import RAW_FIELDS, REQUIRED_FIELDS, SILVER_SCHEMA, SILVER_SOURCE_FIELDS, UNUSED_FIELDS
 from .dedup import asc_nulls_last, deduplicate, keep_first
 
 
@@ -109,13 +109,14 @@ def clean_records(raw: DataFrame, keys: Sequence[str] = ("id",), ordered: bool =
     extra = [k for k in keys if k != "id"]
     if order_by is not None:
         one = keep_first(raw, keys, order_by)
+    elif ordered:
+        # Copies are ordered by the fields silver is made from: copies that differ
+        # only in dropped fields give the same silver row, and the scan skips them.
+        raw = raw.select(*(extra + [f for f in SILVER_SOURCE_FIELDS if f in raw.columns]))
+        payload = [f for f in SILVER_SOURCE_FIELDS if f in raw.columns and f not in keys]
+        one = keep_first(raw, keys, asc_nulls_last(*payload))
     else:
-        raw = raw.select(*(extra + [f for f in RAW_FIELDS if f in raw.columns]))
-        if ordered:
-            payload = [f for f in RAW_FIELDS if f in raw.columns and f not in keys]
-            one = keep_first(raw, keys, asc_nulls_last(*payload))
-        else:
-            one = deduplicate(raw, keys)
+        one = deduplicate(raw.select(*(extra + [f for f in RAW_FIELDS if f in raw.columns])), keys)
     return clean_rows(one, extra)
 
 

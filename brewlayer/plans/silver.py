@@ -17,7 +17,7 @@ from ..operators.clusters import near_duplicate_ids
 from ..operators.dedup import asc_nulls_last, deduplicate, keep_first
 from ..operators.quality import invalid_coordinates as invalid_coordinate_rows
 from ..operators.quality import integrity_problems, quarantine, type_spelling_variants as spelling_variants
-from ..schemas import BREWERY_TYPES, RAW_FIELDS, REQUIRED_FIELDS, SILVER_PARTITIONS
+from ..schemas import BREWERY_TYPES, RAW_FIELDS, REQUIRED_FIELDS, SILVER_PARTITIONS, SILVER_SOURCE_FIELDS
 from ..session import work_dir
 from ..sources.listing import latest_snapshot, snapshot_listing as rank_snapshots
 from ..sources.parquet import read_partitioned, write_partitioned, write_report
@@ -130,8 +130,8 @@ def conform_silver_schema(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows that still carry extra columns in another order and a boolean
     flag, projected onto the declared silver schema."""
     _, raw = common.snapshot_raw(spark, root)
-    payload = [f for f in RAW_FIELDS if f != "id"]
-    one = keep_first(raw.select(*RAW_FIELDS), ["id"], asc_nulls_last(*payload))
+    order = [f for f in SILVER_SOURCE_FIELDS if f != "id"]
+    one = keep_first(raw.select(*RAW_FIELDS), ["id"], asc_nulls_last(*order))
     cleaned = normalize_profiles(require(one))
     cleaned = merge_columns(cleaned, ["address_1", "address_2", "address_3"], "address")
     cleaned = to_double(cleaned, ["latitude", "longitude"])

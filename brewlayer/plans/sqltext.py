@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from ..functions.numbers import DECIMAL_PATTERN
 from ..functions.text import COMBINING_MARKS, _translate_args
-from ..schemas import RAW_FIELDS, REQUIRED_FIELDS, SILVER_COLUMNS
+from ..schemas import RAW_FIELDS, REQUIRED_FIELDS, SILVER_COLUMNS, SILVER_SOURCE_FIELDS
 
 
 def q(text: str) -> str:
@@ -71,9 +71,9 @@ def name_time(key: str) -> str:
             f"try_strptime(substr({key}, 11, 19) || ' +0000', '%Y-%m-%d_%H-%M-%S %z') END)")
 
 
-def first_copy(rows: str, keys=("id",)) -> str:
-    """One row per ``keys``: the first copy in field order, nulls last."""
-    order = ", ".join(f"{f} ASC NULLS LAST" for f in RAW_FIELDS if f not in keys)
+def first_copy(rows: str, keys=("id",), fields=RAW_FIELDS) -> str:
+    """One row per ``keys``: the first copy ordered by ``fields``, nulls last."""
+    order = ", ".join(f"{f} ASC NULLS LAST" for f in fields if f not in keys)
     part = ", ".join(keys)
     return (f"(SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) "
             f"AS __rn FROM {rows}) WHERE __rn = 1)")
@@ -100,7 +100,7 @@ def silver(rows: str, keys=("id",), read_back: bool = False) -> str:
         f"{decimal('latitude')} AS latitude",
         f"{decimal('longitude')} AS longitude",
     ]
-    return f"(SELECT {', '.join(cols)} FROM {first_copy(rows, keys)} WHERE {required})"
+    return f"(SELECT {', '.join(cols)} FROM {first_copy(rows, keys, SILVER_SOURCE_FIELDS)} WHERE {required})"
 
 
 SILVER_LIST = ", ".join(SILVER_COLUMNS)

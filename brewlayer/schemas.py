@@ -17,6 +17,12 @@ REQUIRED_FIELDS = ("id", "name", "state", "country", "brewery_type")
 # Raw fields removed once the address is merged.
 UNUSED_FIELDS = ("address_1", "address_2", "address_3", "state_province", "phone", "website_url")
 
+# Raw fields the silver columns are made from (the rest are dropped).
+SILVER_SOURCE_FIELDS = (
+    "id", "name", "brewery_type", "address_1", "address_2", "address_3", "city", "postal_code",
+    "country", "longitude", "latitude", "state",
+)
+
 SILVER_SCHEMA = T.StructType([
     T.StructField("id", T.StringType(), True),
     T.StructField("name", T.StringType(), True),
