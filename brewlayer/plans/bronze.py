@@ -48,7 +48,9 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 def run_health(spark: SparkSession, root: str) -> DataFrame:
     """Every fetch run: time span, requests, end page, first failure, outcome, records."""
     decoded = decoded_log(spark, root, staged=False)
-    return run_summary(page_status(decoded))
+    # The per-page status (no bodies) feeds three branches of the summary; staging
+    # it keeps the bodies decoded once.
+    return run_summary(common.stage(page_status(decoded), "page_status"))
 
 
 def scan_run(decoded: DataFrame, run_id: str) -> DataFrame:
@@ -70,9 +72,12 @@ def scan_run(decoded: DataFrame, run_id: str) -> DataFrame:
 
 def paged_api_scan(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """One run's pages read into records (default: the run started last)."""
-    log = unique_requests(common.page_log(spark, root))
+    log = common.page_log(spark, root)
     run_id = run_id or latest_run_id(log)
-    decoded = common.stage(decode_pages(log.where(F.col("run_id") == run_id)), "decoded_pages")
+    # Copies of a logged request share its run, so the run filter goes first and
+    # reaches the scan; only that run's pages are deduplicated and decoded.
+    one_run = unique_requests(log.where(F.col("run_id") == run_id))
+    decoded = common.stage(decode_pages(one_run), "decoded_pages")
     return scan_run(decoded, run_id)
 
 

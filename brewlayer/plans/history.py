@@ -117,6 +117,7 @@ def upsert_silver(silver_path: str, new_rows: DataFrame) -> dict:
     spark = new_rows.sparkSession
     # An empty partition value is stored as the default folder and reads back as null.
     new_rows = new_rows.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in SILVER_PARTITIONS})
+    new_rows = common.stage(new_rows, "new_silver_rows")
     current = read_partitioned(spark, silver_path)
     changed_ids = snapshot_diff(new_rows, current).select("id")
     old_parts = current.join(changed_ids, "id", "left_semi").select(*SILVER_PARTITIONS)
