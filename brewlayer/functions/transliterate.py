@@ -132,3 +132,17 @@ def transliterate(col) -> Column:
     """Transliterate text of every script to ASCII (Arrow-batched helper)."""
     c = F.col(col) if isinstance(col, str) else col
     return _transliterate(c)
+
+
+def python_fold(col, transliterator) -> Column:
+    """Any Python ``str -> str`` function as a null-safe Arrow-batched column function.
+
+    Null and the empty string pass through untouched; use it for scripts or rules
+    the native ``ascii_fold`` does not cover.
+    """
+    def apply(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t if t == "" else transliterator(t), na_action="ignore")
+
+    udf = F.pandas_udf(apply, T.StringType())
+    c = F.col(col) if isinstance(col, str) else col
+    return udf(c)

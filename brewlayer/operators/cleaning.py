@@ -16,7 +16,9 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import parse_decimal
 from ..functions.text import PROFILE_NAME, PROFILE_PLACE, PROFILE_TYPE, clean_text
-from ..schemas import RAW_FIELDS, REQUIRED_FIELDS, SILVER_SCHEMA, SILVER_SOURCE_FIELDS, UNUSED_FIELDS
+from ..schemas import (
+    RAW_FIELDS, REQUIRED_FIELDS, SILVER_SCHEMA, SILVER_SOURCE_FIELDS, SILVER_SPEC, UNUSED_FIELDS, CleaningSpec,
+)
 from .dedup import asc_nulls_last, deduplicate, keep_first
 
 
@@ -96,7 +98,7 @@ def conform(df: DataFrame, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
 
 
 def clean_records(raw: DataFrame, keys: Sequence[str] = ("id",), ordered: bool = True,
-                  order_by=None) -> DataFrame:
+                  order_by=None, spec: CleaningSpec = SILVER_SPEC) -> DataFrame:
     """Silver rows from raw records: one row per ``keys``, cleaned and typed.
 
     ``keys`` other than ``id`` (such as a snapshot key) are kept in front of the
@@ -117,18 +119,21 @@ def clean_records(raw: DataFrame, keys: Sequence[str] = ("id",), ordered: bool =
         one = keep_first(raw, keys, asc_nulls_last(*payload))
     else:
         one = deduplicate(raw.select(*(extra + [f for f in RAW_FIELDS if f in raw.columns])), keys)
-    return clean_rows(one, extra)
+    return clean_rows(one, extra, spec)
 
 
-def clean_rows(one: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def clean_rows(one: DataFrame, extra: Sequence[str] = (), spec: CleaningSpec = SILVER_SPEC) -> DataFrame:
     """The row-by-row silver steps, for rows already reduced to one per key:
     required fields, text profiles, merged address, parsed coordinates, flag,
     declared schema (``extra`` key columns in front)."""
-    kept = require(one)
-    cleaned = normalize_profiles(kept)
-    cleaned = merge_columns(cleaned, ["address_1", "address_2", "address_3"], "address")
-    cleaned = to_double(cleaned, ["latitude", "longitude"])
-    cleaned = flag_absent(cleaned, "brewery_type", "closed", "active_status")
-    cleaned = drop_columns(cleaned)
-    schema = T.StructType([one.schema[k] for k in extra] + list(SILVER_SCHEMA.fields))
+    kept = require(one, spec.required)
+    exprs = {}
+    for cols, profile in ((spec.place, PROFILE_PLACE), (spec.kind, PROFILE_TYPE), (spec.label, PROFILE_NAME)):
+        exprs.update({c: clean_text(c, **profile) for c in cols if c in kept.columns})
+    cleaned = kept.withColumns(exprs)
+    cleaned = merge_columns(cleaned, list(spec.address), spec.address_out, spec.address_sep)
+    cleaned = to_double(cleaned, list(spec.coordinates))
+    cleaned = flag_absent(cleaned, spec.flag_source, spec.flag_marker, spec.flag_out)
+    cleaned = drop_columns(cleaned, spec.drop)
+    schema = T.StructType([one.schema[k] for k in extra] + list(spec.schema.fields))
     return conform(cleaned, schema)

@@ -1,5 +1,7 @@
 """Column layouts of the raw, silver and gold brewery tables."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import types as T
 
 # The sixteen fields of a brewery record as the directory API sends them.
@@ -84,3 +86,32 @@ RECORDS_SCHEMA = T.StructType([T.StructField("snapshot_key", T.StringType(), Tru
 def silver_with_key(key="snapshot_key"):
     """Silver layout with a leading snapshot key column."""
     return T.StructType([T.StructField(key, T.StringType(), True)] + list(SILVER_SCHEMA.fields))
+
+
+@dataclass(frozen=True)
+class CleaningSpec:
+    """What the silver cleaning does, by column name.
+
+    ``place``, ``kind`` and ``label`` columns get the three text profiles (fold,
+    strip and lower; strip and lower; fold and strip).  ``address`` columns are
+    merged into ``address_out``; ``coordinates`` are parsed to doubles; ``flag_out``
+    is false where ``flag_source`` contains ``flag_marker``; ``drop`` columns are
+    removed and ``schema`` is imposed last.
+    """
+    required: tuple = REQUIRED_FIELDS
+    place: tuple = ("state", "country", "city")
+    kind: tuple = ("brewery_type",)
+    label: tuple = ("name",)
+    address: tuple = ("address_1", "address_2", "address_3")
+    address_out: str = "address"
+    address_sep: str = ", "
+    coordinates: tuple = ("latitude", "longitude")
+    flag_source: str = "brewery_type"
+    flag_marker: str = "closed"
+    flag_out: str = "active_status"
+    drop: tuple = UNUSED_FIELDS
+    schema: T.StructType = field(default=SILVER_SCHEMA, hash=False, compare=False)
+
+
+# The brewery silver table.
+SILVER_SPEC = CleaningSpec()

@@ -16,7 +16,8 @@ def write_pages(folder, sizes, start=0):
     for page, size in enumerate(sizes, start=1):
         recs = []
         for _ in range(size):
-            recs.append({"id": f"id-{n}", "name": f"Brewery {n}", "latitude": 40.10 + n})
+            recs.append({"id": f"id-{n}", "name": f"Brewery {n}", "latitude": 40.10 + n,
+                         "brewery_type": "micro", "state": "Kärnten", "country": "Austria"})
             n += 1
         with open(os.path.join(folder, f"page-{page}.json"), "w", encoding="utf-8") as fh:
             json.dump(recs, fh)
@@ -66,3 +67,14 @@ def test_ingest_lands_one_snapshot_that_the_listing_finds(spark, tmp_path):
     back = read_snapshot(spark, path).orderBy("id").collect()
     assert [r["id"] for r in back] == ["id-0", "id-1", "id-2"]
     assert back[0]["latitude"] == "40.1"
+
+
+def test_run_from_api_reaches_gold_and_a_rerun_gives_the_same_tables(spark, tmp_path):
+    from brewlayer.plans.medallion import run_from_api
+    url = write_pages(str(tmp_path / "api"), [2, 1, 0])
+    lake = str(tmp_path / "lake")
+    first = run_from_api(spark, url, lake)
+    report = sorted(tuple(r) for r in first["type_country"].collect())
+    assert sum(r[2] for r in report) == 3
+    second = run_from_api(spark, url, lake)
+    assert sorted(tuple(r) for r in second["type_country"].collect()) == report

@@ -87,3 +87,10 @@ def test_transliteration_reaches_ascii(spark):
     ship_package(spark)
     df = spark.createDataFrame([("がぎ ぱ",), (None,), ("Łódź",)], "s string")
     assert [r[0] for r in df.select(transliterate("s")).collect()] == ["gagi pa", None, "Lodz"]
+
+
+def test_python_fold_wraps_any_transliterator(spark):
+    from brewlayer.functions.transliterate import python_fold
+    ship_package(spark)
+    df = spark.createDataFrame([("abc",), ("",), (None,)], "s string")
+    assert [r[0] for r in df.select(python_fold("s", str.upper)).collect()] == ["ABC", "", None]
