@@ -10,8 +10,8 @@ from ..operators.aggregates import count_by
 from ..operators.cleaning import clean_records, flag_is_true
 from ..operators.dedup import asc_nulls_last, keep_first
 from ..operators.history import (
-    bounded_broadcast, build_history, clean_per_snapshot, lifetimes, merge_into_history,
-    openings_and_closures, snapshot_diff, timed_snapshots,
+    bounded_broadcast, brewery_moves, build_history, clean_per_snapshot, lifetimes, merge_into_history,
+    openings_and_closures, snapshot_diff, timed_snapshots, type_transitions,
 )
 from ..operators.quality import duplicate_ids, null_profile
 from ..schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, silver_with_key
@@ -85,6 +85,16 @@ def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return merge_into_history(history, newest, last_t)
 
 
+def brewery_moves_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries whose city, state or country changed from one snapshot to the next."""
+    return brewery_moves(common.records(spark, root))
+
+
+def brewery_type_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How many breweries changed type between consecutive snapshots, by old and new type."""
+    return type_transitions(common.records(spark, root))
+
+
 def duplicate_ids_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Ids listed more than once in a snapshot, and how many distinct versions they have."""
     return duplicate_ids(common.records(spark, root))
@@ -234,3 +244,19 @@ SELECT snapshot_key, {sql.RAW_LIST} FROM (
   FROM brewery_records r JOIN (SELECT key, row_number() OVER (ORDER BY last_modified DESC, key DESC) AS rank FROM snapshot_files) k
   ON r.snapshot_key = k.key) WHERE rn = 1
 """
+
+_CONSECUTIVE = f"""(SELECT s.*, lag(idx) OVER w AS prev_idx, lag(city) OVER w AS prev_city, lag(state) OVER w AS prev_state,
+  lag(country) OVER w AS prev_country, lag(brewery_type) OVER w AS prev_type
+  FROM {_TIMED_SILVER} s WINDOW w AS (PARTITION BY id ORDER BY idx))"""
+
+BREWERY_MOVES_SQL = f"""
+SELECT snapshot_key, id, prev_city AS from_city, prev_state AS from_state, prev_country AS from_country,
+  city AS to_city, state AS to_state, country AS to_country
+FROM {_CONSECUTIVE} WHERE prev_idx = idx - 1
+  AND (city IS DISTINCT FROM prev_city OR state IS DISTINCT FROM prev_state OR country IS DISTINCT FROM prev_country)
+"""
+
+TYPE_TRANSITIONS_SQL = f"""
+SELECT snapshot_key, prev_type AS from_type, brewery_type AS to_type, count(*) AS n_ids
+FROM {_CONSECUTIVE} WHERE prev_idx = idx - 1 AND brewery_type IS DISTINCT FROM prev_type GROUP BY 1, 2, 3
+"""

@@ -52,6 +52,8 @@ CASES = {
     "duplicate_ids_in_snapshot": (history.duplicate_ids_in_snapshot, history.DUPLICATE_IDS_IN_SNAPSHOT_SQL),
     "null_profile_by_column": (history.null_profile_by_column, history.NULL_PROFILE_BY_COLUMN_SQL),
     "dedup_by_id_ordered": (history.dedup_by_id_ordered, history.DEDUP_BY_ID_ORDERED_SQL),
+    "brewery_moves": (history.brewery_moves_between_snapshots, history.BREWERY_MOVES_SQL),
+    "type_transitions": (history.brewery_type_transitions, history.TYPE_TRANSITIONS_SQL),
 }
 
 
