@@ -14,6 +14,7 @@ from ..operators.pages import (
     FailedRunError, decode_pages, explode_records, latest_run_id, page_status, run_records, run_summary,
     unique_requests,
 )
+from ..functions.snapshot_names import utc_from_micros
 from ..schemas import DEFAULT_PAGE_SIZE, RAW_FIELDS
 from ..session import ship_package, work_dir
 from ..sources.snapshots import read_snapshot, write_snapshot
@@ -35,12 +36,13 @@ def ingest_runs(decoded: DataFrame) -> DataFrame:
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Each successful fetch run's records; every run is landed as its own snapshot."""
     decoded = decoded_log(spark, root)
-    summary = run_summary(page_status(decoded)).where("succeeded").select("run_id", "ended_at").collect()
+    summary = run_summary(page_status(decoded)).where("succeeded") \
+        .select("run_id", F.unix_micros("ended_at").alias("ended_us")).collect()
     records = ingest_runs(decoded)
     bronze = work_dir(spark, "bronze")
     for row in summary:
         rows = records.where(F.col("run_id") == row["run_id"]).orderBy("page", "position")
-        path = write_snapshot(rows, bronze, at=row["ended_at"])
+        path = write_snapshot(rows, bronze, at=utc_from_micros(row["ended_us"]))
         common.log.info("run %s landed as %s", row["run_id"], path)
     return records
 
@@ -152,11 +154,12 @@ def raw_snapshot_roundtrip(spark: SparkSession, root: str, at: dt.datetime | Non
     """The newest successful run's records landed as a timestamped snapshot and read back."""
     decoded = decoded_log(spark, root)
     summary = run_summary(page_status(decoded)).where("succeeded")
-    first = summary.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1).collect()
+    first = summary.orderBy(F.col("started_at").desc(), F.col("run_id").desc()) \
+        .withColumn("ended_us", F.unix_micros("ended_at")).limit(1).collect()
     if not first:
         return spark.createDataFrame([], common.records(spark, root).drop("snapshot_key").schema)
     run_id = first[0]["run_id"]
-    at = at or first[0]["ended_at"]
+    at = at or utc_from_micros(first[0]["ended_us"])
     rows = run_records(decoded, summary).where(F.col("run_id") == run_id).orderBy("page", "position")
     path = write_snapshot(rows, work_dir(spark, "bronze"), at=at)
     return read_snapshot(spark, path).select(*RAW_FIELDS)
