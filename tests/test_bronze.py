@@ -231,3 +231,24 @@ def test_snapshot_write_fails_on_a_name_collision(spark, tmp_path):
         write_snapshot(full, str(tmp_path), at=at)
     back = read_snapshot(spark, path).collect()
     assert [(r["id"], r["name"], r["city"]) for r in back] == [("a", "Ünïcode name", None)]
+
+
+def test_full_run_stops_at_a_failed_run_and_reruns_identically(spark, tmp_path):
+    good = json.dumps([{"id": "a", "name": "A", "brewery_type": "micro", "state": "Hessen", "country": "Germany"},
+                       {"id": "b", "name": "B", "brewery_type": "closed", "state": "Hessen", "country": "Germany"}])
+    log = _log(spark, [("r1", 1, 200, good), ("r1", 2, 200, "[]")])
+    lake = str(tmp_path / "lake")
+    first = medallion.run_medallion(log, lake)
+    report = sorted(tuple(r) for r in first["type_country"].collect())
+    assert report == [("closed", "germany", 1), ("micro", "germany", 1)]
+    again = medallion.run_medallion(log, lake)
+    assert sorted(tuple(r) for r in again["type_country"].collect()) == report
+    assert not again["landed"]["new"]
+    later = _log(spark, [("r1", 1, 200, good), ("r1", 2, 200, "[]"), ("r2", 1, 500, None), ("r2", 2, 200, "[]")])
+    later = later.withColumn("requested_at", F.when(F.col("run_id") == "r2", F.col("requested_at") + F.expr("INTERVAL 1 DAY"))
+                             .otherwise(F.col("requested_at")))
+    with pytest.raises(FailedRunError, match="page 1"):
+        medallion.run_medallion(later, lake)
+    from brewlayer.sources.parquet import read_report
+    kept = read_report(spark, lake + "/gold/breweries_by_type_country")
+    assert sorted(tuple(r) for r in kept.collect()) == report
