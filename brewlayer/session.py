@@ -27,6 +27,10 @@ def build_session(app_name="brewlayer", master=None, shuffle_partitions=None, ex
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Streaming deduplication keeps one key per logged request or record: keep
+        # that state in RocksDB, on local disk and in the checkpoint, not in memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
