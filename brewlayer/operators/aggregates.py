@@ -64,3 +64,12 @@ def audit_frame(spark, counts: dict[str, int]) -> DataFrame:
     """A (stage, n_rows) table of recorded counts, in the given order."""
     rows = [(stage, int(n)) for stage, n in counts.items()]
     return spark.createDataFrame(rows, "stage string, n_rows bigint")
+
+
+def audit_counts(spark, **stages) -> DataFrame:
+    """(stage, n_rows) for named frames or counts; frames are counted here.
+
+    Inside a job prefer ``observe_count``, which counts while the stage writes.
+    """
+    counts = {k: (v if isinstance(v, int) else v.count()) for k, v in stages.items()}
+    return audit_frame(spark, counts)

@@ -13,8 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One arbitrary whole copy per key; null keys form one group."""
+def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
+    """One whole copy per key; null keys form one group.
+
+    Without ``order_by`` the copy is arbitrary; with it, the first copy in that
+    order (see ``keep_first``).
+    """
+    if order_by is not None:
+        return keep_first(df, keys, order_by)
     return df.dropDuplicates(list(keys))
 
 

@@ -98,3 +98,8 @@ def latest_snapshot_key(listing: DataFrame, prefix: str = SNAPSHOT_PREFIX) -> st
     if key is None:
         raise FileNotFoundError(f"no snapshot with prefix {prefix!r} in the listing")
     return key
+
+
+def list_snapshots(spark: SparkSession, root: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Committed snapshots under ``root`` with their recency rank."""
+    return snapshot_listing(list_objects(spark, root), prefix)

@@ -59,3 +59,17 @@ def records_of(records: DataFrame, key: str, keep_key: bool = False) -> DataFram
     """Rows of one snapshot from a table of landed records keyed by snapshot_key."""
     rows = records.where(F.col("snapshot_key") == F.lit(key))
     return rows if keep_key else rows.drop("snapshot_key")
+
+
+def read_latest_snapshot(spark: SparkSession, root: str, prefix: str = SNAPSHOT_PREFIX,
+                         schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """The most recently modified committed snapshot under ``root``.
+
+    Raises FileNotFoundError when no object name starts with ``prefix``.
+    """
+    from .listing import latest_snapshot_key, list_objects
+    key = latest_snapshot_key(list_objects(spark, root), prefix)
+    return read_snapshot(spark, f"{root.rstrip('/')}/{key}", schema)
+
+
+read_json = read_snapshot

@@ -78,3 +78,18 @@ def test_run_from_api_reaches_gold_and_a_rerun_gives_the_same_tables(spark, tmp_
     assert sum(r[2] for r in report) == 3
     second = run_from_api(spark, url, lake)
     assert sorted(tuple(r) for r in second["type_country"].collect()) == report
+
+
+def test_run_silver_reads_the_newest_committed_snapshot(spark, tmp_path):
+    from brewlayer.operators.aggregates import audit_counts
+    from brewlayer.plans.medallion import run_silver
+    from brewlayer.sources.listing import list_snapshots
+    url = write_pages(str(tmp_path / "api"), [2, 0])
+    bronze = str(tmp_path / "bronze")
+    ingest(spark, url, bronze)
+    assert [r.rank for r in list_snapshots(spark, bronze).collect()] == [1]
+    silver = run_silver(spark, bronze, str(tmp_path / "silver"))
+    audit = {r.stage: r.n_rows for r in audit_counts(spark, silver=silver, expected=2).collect()}
+    assert audit == {"silver": 2, "expected": 2}
+    with pytest.raises(FileNotFoundError):
+        run_silver(spark, str(tmp_path / "nothing"), str(tmp_path / "silver2"))
