@@ -1,15 +1,16 @@
 """Keeping one row per key.
 
-Both forms aggregate, so each map task reduces every key to a single row before the
-shuffle: a key holding a third of all rows costs one row per map task on the wire,
-never a whole group in one task.
+Both forms reduce each key to a single row inside every map task before the
+shuffle (a partial aggregate, or a partial per-key limit), so a key holding a
+third of all rows costs one row per map task on the wire, never a whole group
+in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,16 +39,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | Non
 
     ``order`` holds value expressions compared ascending, nulls first; negate a
     number for descending order and use ``asc_nulls_last`` to put nulls last.
+    The remaining columns break ties, so the survivor is repeatable.  Without
+    ``order`` the row sorting first on all other columns, nulls last, is kept.
 
-    Without ``order`` the row sorting first on all other columns, nulls last, is
-    kept, which makes the survivor repeatable.  Implemented as ``min`` over a
-    struct, a partial aggregate, so hot keys are reduced before the shuffle.
+    Planned as ``row_number() = 1`` over the key: Spark limits each key to one
+    row in every map task before the shuffle, so a key holding a third of all
+    rows sends one row per task, never the whole group.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    if order is None:
-        order = asc_nulls_last(*payload)
-    fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    fields += [F.col(f"`{c}`").alias(c) for c in payload]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__best"))
-    return best.select(*[F.col(f"`{c}`") if c in keys else F.col("__best")[c].alias(c) for c in df.columns])
+    order = list(order) if order is not None else []
+    sort = [o.asc_nulls_first() for o in order] + [o.asc_nulls_first() for o in asc_nulls_last(*payload)]
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*sort)
+    ranked = df.withColumn("__rn", F.row_number().over(w))
+    return ranked.where(F.col("__rn") == 1).drop("__rn")
