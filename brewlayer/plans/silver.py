@@ -206,7 +206,7 @@ SELECT l.key, 'empty_object' AS problem, coalesce(c.n_rows, 0) AS n_rows FROM li
 UNION ALL
 SELECT l.key, 'no_records', 0 FROM listed l LEFT JOIN counts c USING (key) WHERE l.size_bytes > 0 AND c.n_rows IS NULL
 UNION ALL
-SELECT c.key, 'unlisted', c.n_rows FROM counts c WHERE c.key NOT IN (SELECT key FROM snapshot_files)
+SELECT c.key, 'unlisted', c.n_rows FROM counts c WHERE c.key NOT IN (SELECT key FROM listed)
 """
 
 SILVER_CLEAN_SQL = f"SELECT * FROM {sql.silver(sql.snapshot_rows(1), read_back=True)}"
