@@ -3,7 +3,6 @@
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from brewlayer.functions.text import fold_python

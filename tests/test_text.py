@@ -2,10 +2,8 @@
 
 import unicodedata
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from brewlayer.functions.numbers import parse_decimal
 from brewlayer.functions.snapshot_names import name_time
