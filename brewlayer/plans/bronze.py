@@ -150,18 +150,26 @@ def json_schema_inference(spark: SparkSession, root: str) -> DataFrame:
     return types.select("field", inferred.alias("inferred_type"))
 
 
+def latest_successful_run(spark: SparkSession, root: str):
+    """(run_id, ended_at as UTC datetime) of the successful run started last, or None.
+
+    Only the per-page status is staged (one small row per page); bodies are
+    decoded once here and again only for the chosen run.
+    """
+    status = common.stage(page_status(decoded_log(spark, root, staged=False)), "page_status")
+    ok = run_summary(status).where("succeeded").orderBy(F.col("started_at").desc(), F.col("run_id").desc()) \
+        .select("run_id", F.unix_micros("ended_at").alias("ended_us")).limit(1).collect()
+    return (ok[0]["run_id"], utc_from_micros(ok[0]["ended_us"])) if ok else None
+
+
 def raw_snapshot_roundtrip(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
     """The newest successful run's records landed as a timestamped snapshot and read back."""
-    decoded = decoded_log(spark, root)
-    summary = run_summary(page_status(decoded)).where("succeeded")
-    first = summary.orderBy(F.col("started_at").desc(), F.col("run_id").desc()) \
-        .withColumn("ended_us", F.unix_micros("ended_at")).limit(1).collect()
-    if not first:
+    latest = latest_successful_run(spark, root)
+    if latest is None:
         return spark.createDataFrame([], common.records(spark, root).drop("snapshot_key").schema)
-    run_id = first[0]["run_id"]
-    at = at or utc_from_micros(first[0]["ended_us"])
-    rows = run_records(decoded, summary).where(F.col("run_id") == run_id).orderBy("page", "position")
-    path = write_snapshot(rows, work_dir(spark, "bronze"), at=at)
+    run_id, ended = latest
+    rows = paged_api_scan(spark, root, run_id).orderBy("page", "position")
+    path = write_snapshot(rows, work_dir(spark, "bronze"), at=at or ended)
     return read_snapshot(spark, path).select(*RAW_FIELDS)
 
 
