@@ -137,3 +137,15 @@ def test_top_k_is_a_bounded_sort(spark):
         .groupBy("state").agg(F.count("x").alias("total_breweries"))
     plan = _plan(gold.top_k(counts, "total_breweries", 10, tie_break=["state"]))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_silver_fails_when_no_snapshot_matches(spark, tmp_path):
+    # Made-up tables: a listing without any snapshot key, and no records.
+    root = str(tmp_path / "tables")
+    listing = spark.createDataFrame([("archive/x.json", 1, None, '"e"', "STANDARD")],
+                                    "key string, size_bytes bigint, last_modified timestamp, etag string, storage_class string")
+    listing.write.parquet(root + "/snapshot_files.parquet")
+    spark.read.parquet(data_dir("sf0.001") + "/brewery_records.parquet").limit(0) \
+        .write.parquet(root + "/brewery_records.parquet")
+    with pytest.raises(FileNotFoundError):
+        silver.silver_clean(spark, root)
