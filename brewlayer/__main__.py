@@ -17,6 +17,7 @@ tables and writes or shows its result.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 
@@ -30,7 +31,10 @@ def _queries():
     for module in (bronze, gold, history, medallion, silver, jobs):
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+            if not (callable(fn) and getattr(fn, "__module__", "") == module.__name__) or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "root"]:
                 out.setdefault(name, fn)
     return out
 
