@@ -13,6 +13,7 @@ from ..sources.listing import latest_snapshot_key, snapshot_at_rank
 from ..sources.parquet import read_partitioned, write_partitioned
 from ..sources.snapshots import records_of
 from ..sources.tables import read_table
+from ..staging import stage
 
 log = logging.getLogger("brewlayer")
 
@@ -43,16 +44,6 @@ def snapshot_raw(spark: SparkSession, root: str, rank: int = 1, key: str | None
     return key, records_of(recs, key)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
-
-    Used where a costly intermediate result feeds several branches of a job.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def publish_silver(raw: DataFrame, path: str) -> DataFrame:
     """Clean raw rows, replace the silver table at ``path`` and read it back.
 
