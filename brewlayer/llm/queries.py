@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import sharding
+from . import sharding, token_counts
+
+
+def vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sampled_splitter_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in forty shards of near equal size."""
     return sharding.shard_documents(read_table(spark, root, "documents"))
+
+
+def whole_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of all documents, and whether they pass a context of 4096."""
+    return token_counts.document_token_counts(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
