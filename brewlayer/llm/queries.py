@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import sharding, token_counts
+from . import bpe, sharding, token_counts
 
 
 def vocabulary(name: str) -> str:
@@ -23,3 +23,8 @@ def sampled_splitter_shards(spark: SparkSession, root: str) -> DataFrame:
 def whole_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of all documents, and whether they pass a context of 4096."""
     return token_counts.document_token_counts(read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def prefix_encoding_digests(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded and decoded, with digests of both."""
+    return bpe.encoding_digests(read_table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
