@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import bpe, sharding, token_counts
+from . import bpe, quality, sharding, token_counts
 
 
 def vocabulary(name: str) -> str:
@@ -28,3 +28,8 @@ def whole_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def prefix_encoding_digests(spark: SparkSession, root: str) -> DataFrame:
     """All documents encoded and decoded, with digests of both."""
     return bpe.encoding_digests(read_table(spark, root, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents, learnt from the labelled ones."""
+    return quality.judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
