@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import bpe, quality, sharding, token_counts
+from . import bpe, quality, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -33,3 +33,8 @@ def prefix_encoding_digests(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality scores of all documents, learnt from the labelled ones."""
     return quality.judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which page URLs to keep, by rules and by a language model of URLs."""
+    return urls.judge_page_urls(read_table(spark, root, "pages"))
