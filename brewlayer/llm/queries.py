@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, quality, sharding, token_counts, urls
+from . import bpe, neighbours, quality, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -38,3 +39,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which page URLs to keep, by rules and by a language model of URLs."""
     return urls.judge_page_urls(read_table(spark, root, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
