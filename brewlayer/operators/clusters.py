@@ -2,10 +2,11 @@
 
 Links are given as (node, group) memberships rather than node pairs, so a group
 shared by many nodes (a phone number on a third of all rows) costs one row per
-member, never one row per pair.  Components are found by minimum-label
-propagation: each round a group takes the smallest label of its members and each
-node the smallest label of its groups; both steps are partial aggregates.  Labels
-are checkpointed every round to keep the lineage short.
+member, never one row per pair.  Components are found by alternating star steps:
+each node's neighbours are linked to the smallest of them, first the larger
+neighbours, then the smaller ones.  Paths shrink fast, so the number of steps grows
+with the logarithm of the longest chain.  Links are written to shared storage after
+every step, which keeps the lineage short and lets adaptive execution split hot nodes.
 """
 
 from __future__ import annotations
@@ -14,23 +15,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import PROFILE_PLACE, alnum_key, clean_text
-from ..session import checkpoint_root
-
-
-def connected_components(members: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 1000) -> DataFrame:
-    """(node, component) where component is the smallest node of its component."""
-    checkpoint_root(members.sparkSession)
-    edges = members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "node").groupBy("grp").agg(F.min("label").alias("label"))
-        new = edges.join(group_label, "grp").groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError("label propagation did not converge")
+from ..staging import stage
+
+
+def linked_components(links: DataFrame, a: str, b: str, node: str = "node") -> DataFrame:
+    """(node, component) of every node in ``links``; component is its smallest reachable node."""
+    edges = stage(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
+    before = None
+    while True:
+        # Large star: neighbours above a node go to the smallest node around it.
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u != v")
+        least = both.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("low", "u"))
+        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(
+            edges.where("u = v")).distinct()
+        # Small star: a node and its neighbours below it go to the smallest of these.
+        edges = stage(edges, "links")
+        least = edges.groupBy("u").agg(F.min("v").alias("low"))
+        moved = edges.join(least, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = stage(least.select("u", F.col("low").alias("v")).unionByName(moved).distinct(), "links")
+        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
+            break
+        before = now
+    nodes = edges.unionByName(edges.select(F.col("v").alias("u"), "v"))
+    return nodes.groupBy("u").agg(F.min("v").alias("component")).select(F.col("u").alias(node), "component")
+
+
+def connected_components(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
+    """(node, component) where component is the smallest node that shared groups lead to."""
+    members = stage(members.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct(), "members")
+    hubs = members.groupBy("grp").agg(F.min("node").alias("hub"))
+    return linked_components(members.join(hubs, "grp"), "node", "hub", node)
 
 
 def near_duplicate_ids(raw: DataFrame) -> DataFrame:
