@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, neighbours, quality, sharding, token_counts, urls
+from . import bpe, jaccard_join, neighbours, quality, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -44,3 +44,8 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth embedding."""
     return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_text_groups(read_table(spark, root, "documents"), width=3, percent=90)
