@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, jaccard_join, neighbours, quality, sharding, token_counts, urls
+from . import bpe, decontamination, jaccard_join, neighbours, quality, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -49,3 +49,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_text_groups(read_table(spark, root, "documents"), width=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return decontamination.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
