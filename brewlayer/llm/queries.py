@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, jaccard_join, neighbours, quality, sharding, token_counts, urls
+from . import bpe, decontamination, jaccard_join, neighbours, quality, secrets, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -54,3 +54,8 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontamination.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in all documents."""
+    return secrets.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
