@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, jaccard_join, neighbours, quality, secrets, sharding, token_counts, urls
+from . import bpe, decontamination, jaccard_join, neighbours, packing, quality, secrets, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -59,3 +59,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in all documents."""
     return secrets.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def packed_token_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids."""
+    return packing.pack_documents(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
