@@ -71,6 +71,7 @@ def main(argv=None) -> int:
     from .plans import medallion
     from .plans.gold import publish_report, top_active_report, type_country_report
     from .sources.parquet import read_partitioned
+    from .staging import clear_staged
 
     if args.command == "land":
         print(medallion.land_run(spark.read.parquet(args.pages), f"{args.lake}/bronze", args.run))
@@ -95,6 +96,7 @@ def main(argv=None) -> int:
             df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
+    clear_staged(spark)
     spark.stop()
     return 0
 

@@ -37,12 +37,9 @@ NON_ASCII = "[^\\x00-\\x7F]"
 
 
 def _folds_to_ascii_letter(ch: str):
-    name = unicodedata.name(ch, "")
-    if "LATIN" not in name:
-        return None
     nfd = unicodedata.normalize("NFD", ch)
     base, marks = nfd[0], nfd[1:]
-    if len(nfd) < 2 or not (base.isascii() and base.isalpha()):
+    if not (base.isascii() and base.isalpha()):
         return None
     if all(unicodedata.category(m) == "Mn" for m in marks):
         return base

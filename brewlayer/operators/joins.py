@@ -12,11 +12,8 @@ MAX_BROADCAST_ROWS = 100_000
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A small table for broadcast joins, or ``df`` itself when it is not small.
 
-    At most ``max_rows + 1`` rows are fetched: if the table fits, it is rebuilt
-    from those rows (so it is computed once) and marked for broadcast; otherwise
-    the joins over it shuffle as usual, with adaptive execution splitting hot keys.
+    Only the number of rows is looked at, and at most ``max_rows + 1`` of them are
+    counted; beyond that the joins over it shuffle as usual, with adaptive execution
+    splitting hot keys.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -11,7 +11,7 @@ from ..functions.json_pages import (
     EMPTY_ARRAY, NOT_JSON, NOT_RECORD_ARRAY, NULL_BODY, RECORDS, body_field_types,
 )
 from ..operators.pages import (
-    FailedRunError, decode_pages, explode_records, latest_run_id, page_status, run_records, run_summary,
+    FailedRunError, decode_pages, explode_records, latest_run_id, page_status, received_records, run_records, run_summary,
     unique_requests,
 )
 from ..functions.snapshot_names import utc_from_micros
@@ -37,13 +37,14 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Each successful fetch run's records; every run is landed as its own snapshot."""
     decoded = decoded_log(spark, root)
     summary = run_summary(page_status(decoded)).where("succeeded") \
-        .select("run_id", F.unix_micros("ended_at").alias("ended_us")).collect()
+        .select("run_id", "first_empty_page", "n_records", F.unix_micros("ended_at").alias("ended_us")).collect()
     records = ingest_runs(decoded)
     bronze = work_dir(spark, "bronze")
     for row in summary:
-        rows = records.where(F.col("run_id") == row["run_id"]).orderBy("page", "position")
-        path = write_snapshot(rows, bronze, at=utc_from_micros(row["ended_us"]))
-        common.log.info("run %s landed as %s", row["run_id"], path)
+        pages = decoded.where((F.col("run_id") == row["run_id"]) & (F.col("page") < row["first_empty_page"])
+                              & (F.col("body_kind") == RECORDS))
+        path = write_snapshot(received_records(pages).orderBy("page", "position"), bronze, at=utc_from_micros(row["ended_us"]))
+        common.log.info("run %s landed as %s with %s records", row["run_id"], path, row["n_records"])
     return records
 
 
@@ -83,23 +84,28 @@ def paged_api_scan(spark: SparkSession, root: str, run_id: str | None = None) ->
     return scan_run(decoded, run_id)
 
 
+def answered_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Requests answered with status 200; copies of a log line share their status, so this filter goes first."""
+    return common.page_log(spark, root).where(F.col("status_code") == 200)
+
+
 def page_json_decode(spark: SparkSession, root: str) -> DataFrame:
     """Every element of every well-formed status-200 body, whatever the run's outcome."""
-    log = unique_requests(common.page_log(spark, root)).where(F.col("status_code") == 200)
+    log = unique_requests(answered_pages(spark, root))
     decoded = decode_pages(log).where(F.col("body_kind") == RECORDS)
     return explode_records(decoded, keep=("request_id",))
 
 
 def failed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Page requests answered with an error status."""
-    log = unique_requests(common.page_log(spark, root))
-    return log.where(F.col("status_code") != 200).select(
+    log = unique_requests(common.page_log(spark, root).where(F.col("status_code") != 200))
+    return log.select(
         "request_id", "run_id", "page", "status_code", "requested_at", F.col("body").alias("message"))
 
 
 def page_record_counts(spark: SparkSession, root: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Records and distinct ids per status-200 array page; pages not full are flagged."""
-    log = unique_requests(common.page_log(spark, root)).where(F.col("status_code") == 200)
+    log = unique_requests(answered_pages(spark, root))
     decoded = decode_pages(log).where(F.col("body_kind").isin(RECORDS, EMPTY_ARRAY))
     ids = F.filter(F.transform("records", lambda r: r["id"]), lambda x: x.isNotNull())
     return decoded.select(
@@ -119,7 +125,7 @@ def page_shift_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def corrupt_page_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 pages whose body is not a list of records; also written to their own table."""
-    log = unique_requests(common.page_log(spark, root)).where(F.col("status_code") == 200)
+    log = unique_requests(answered_pages(spark, root))
     decoded = decode_pages(log).where(F.col("body_kind").isin(NULL_BODY, NOT_JSON, NOT_RECORD_ARRAY))
     out = decoded.select("request_id", "run_id", "page",
                          F.char_length("body").cast("bigint").alias("body_chars"),
@@ -136,7 +142,7 @@ def json_schema_inference(spark: SparkSession, root: str) -> DataFrame:
     double if all are numbers with some fractional, string otherwise (strings,
     mixtures, nested values, or only nulls).
     """
-    log = unique_requests(common.page_log(spark, root)).where(F.col("status_code") == 200)
+    log = unique_requests(answered_pages(spark, root))
     ship_package(spark)
     pairs = log.select(F.explode(body_field_types("body")).alias("p")).select("p.field", "p.json_type")
     types = pairs.groupBy("field").agg(F.collect_set("json_type").alias("ts"))

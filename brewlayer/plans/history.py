@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +144,8 @@ def upsert_silver(silver_path: str, new_rows: DataFrame) -> dict:
     still = merged.select(*SILVER_PARTITIONS).distinct()
     emptied_files = files.join(touched, [files[c].eqNullSafe(touched[c]) for c in SILVER_PARTITIONS], "left_semi") \
         .join(still, [files[c].eqNullSafe(still[c]) for c in SILVER_PARTITIONS], "left_anti")
-    folders = sorted({r["file_path"].rsplit("/", 1)[0] for r in emptied_files.select("file_path").distinct().collect()})
+    # File paths are URL-encoded; the folder's own name isn't.
+    folders = sorted({unquote(r["file_path"]).rsplit("/", 1)[0] for r in emptied_files.select("file_path").distinct().collect()})
     data_schema = T.StructType([f for f in SILVER_SCHEMA.fields if f.name not in SILVER_PARTITIONS])
     for folder in folders:
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)

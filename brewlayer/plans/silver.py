@@ -58,14 +58,16 @@ def silver_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_clean_empty_input(spark: SparkSession, root: str) -> DataFrame:
     """Silver from a snapshot without records (the listed size-0 one, else any key
-    without rows): an empty table with the silver columns."""
+    without rows): an empty table that replaces the filled one."""
     l = common.listing(spark, root)
     recs = common.records(spark, root)
     keys = l.where(F.col("key").startswith("breweries_")).join(
         recs.select(F.col("snapshot_key").alias("key")).distinct(), "key", "left_anti")
     row = keys.orderBy(F.col("size_bytes").asc(), F.col("last_modified").desc(), F.col("key").desc()).limit(1).collect()
     key = row[0]["key"] if row else "breweries_0000-00-00_00-00-00.json"
-    return common.latest_silver(spark, root, key=key)
+    path = work_dir(spark, "silver")
+    common.publish_silver(common.snapshot_raw(spark, root)[1], path)
+    return common.publish_silver(common.snapshot_raw(spark, root, key=key)[1], path)
 
 
 def dedup_by_id(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the Spark job that writes the folder ``path`` has finished."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """One row per object directly under ``root``.
 
@@ -86,10 +91,10 @@ def snapshot_at_rank(listing: DataFrame, rank: int = 1, prefix: str = SNAPSHOT_P
 def latest_snapshot(listing: DataFrame, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """One row (key, last_modified): the newest candidate.  Raises FileNotFoundError if none."""
     order = [F.col("last_modified").desc(), F.col("key").desc()]
-    rows = snapshot_candidates(listing, prefix).orderBy(*order).select("key", "last_modified").limit(1).collect()
-    if not rows:
+    newest = snapshot_candidates(listing, prefix).orderBy(*order).select("key", "last_modified").limit(1)
+    if newest.isEmpty():
         raise FileNotFoundError(f"no snapshot with prefix {prefix!r} in the listing")
-    return listing.sparkSession.createDataFrame(rows, "key string, last_modified timestamp")
+    return newest
 
 
 def latest_snapshot_key(listing: DataFrame, prefix: str = SNAPSHOT_PREFIX) -> str:

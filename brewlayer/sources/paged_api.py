@@ -6,7 +6,8 @@ probing: doubling, then bisection), splits the pages into contiguous ranges and
 fetches each range in its own task.  Every page must answer 200 with an array of
 objects; an error status, a bad body or an empty page inside the range fails the
 task naming the page, and Spark's task retries repeat the fetch.  Records come out
-as (page, position, 16 fields as text), numbers keeping their literal spelling.
+as (page, position, 16 fields as text), numbers keeping their literal spelling, or with
+the option ``as_received`` as (page, position, record), the JSON text of each record.
 
 Options: ``url`` (required; may hold a ``{page}`` placeholder, otherwise
 ``page=<n>`` is added as a query parameter), ``pages``, ``page_param`` (default
@@ -27,13 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from ..functions.json_pages import EMPTY_ARRAY, RECORDS, decode_body
+from ..functions.json_pages import EMPTY_ARRAY, RECORDS, decode_body, record_texts
 from ..schemas import RAW_FIELDS, RAW_SCHEMA
 
 RECORD_SCHEMA = T.StructType([T.StructField("page", T.IntegerType(), False),
                               T.StructField("position", T.IntegerType(), False)] + list(RAW_SCHEMA.fields))
 
 
+RECEIVED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields[:2], T.StructField("record", T.StringType(), False)])
+
+
 class PageError(RuntimeError):
     """A page answered with an error status or a body that is not a list of records."""
 
@@ -70,6 +74,7 @@ class _Pages:
         self.page_param = options.get("page_param", "page")
         self.timeout = float(options.get("timeout", 10))
         self.fetch = _fetcher(options.get("fetcher"))
+        self.as_received = options.get("as_received", "").lower() == "true"
 
     def get(self, page: int):
         status, body = self.fetch(page_url(self.url, page, self.page_param), self.timeout)
@@ -78,7 +83,7 @@ class _Pages:
         kind, _, records = decode_body(body)
         if kind not in (RECORDS, EMPTY_ARRAY):
             raise PageError(f"page {page}: body is {kind}")
-        return records
+        return record_texts(body) if self.as_received and records else records
 
 
 def last_page(pages: _Pages, first: int) -> int:
@@ -128,7 +133,7 @@ class PagedJsonReader(DataSourceReader):
             if not records:
                 raise PageError(f"page {page}: empty page inside the listed range")
             for position, rec in enumerate(records):
-                yield (page, position, *[rec[f] for f in RAW_FIELDS])
+                yield (page, position, rec) if pages.as_received else (page, position, *[rec[f] for f in RAW_FIELDS])
 
 
 class PagedJsonDataSource(DataSource):
@@ -139,7 +144,7 @@ class PagedJsonDataSource(DataSource):
         return "paged_json"
 
     def schema(self):
-        return RECORD_SCHEMA
+        return RECEIVED_SCHEMA if self.options.get("as_received", "").lower() == "true" else RECORD_SCHEMA
 
     def reader(self, schema):
         return PagedJsonReader(self.options)
@@ -162,15 +167,16 @@ def read_paged_json(spark: SparkSession, url: str, **options) -> DataFrame:
 
 
 def ingest(spark: SparkSession, url: str, bronze_root: str, at: dt.datetime | None = None, **options) -> str:
-    """Fetch every page and land the records as one timestamped snapshot; returns its path.
+    """Fetch every page once and land the records as received, as one timestamped snapshot.
 
+    Returns its path.  Records keep the order of pages, as tasks read page ranges in order.
     All or nothing: a failing page fails the job before the snapshot commits, and an
     uncommitted snapshot folder is never listed.
     """
     from ..operators.aggregates import observe_count, observed_rows
     from .snapshots import write_snapshot
 
-    records, counter = observe_count(read_paged_json(spark, url, **options).orderBy("page", "position"), "landed")
+    records, counter = observe_count(read_paged_json(spark, url, as_received=True, **options), "landed")
     path = write_snapshot(records, bronze_root, at=at)
     import logging
     logging.getLogger("brewlayer").info("landed %s records as %s", observed_rows(counter, records), path)

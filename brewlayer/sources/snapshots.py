@@ -28,7 +28,8 @@ def write_snapshot(df: DataFrame, root: str, prefix: str = SNAPSHOT_PREFIX,
                    at: dt.datetime | None = None, fields=RAW_FIELDS) -> str:
     """Land ``df``'s records as UTF-8 JSON under a timestamped name; returns the path.
 
-    Field values are written untouched; null fields are left out of each object,
+    With a column ``record`` (the JSON text of each record as it was received) that text
+    is written as it is.  Otherwise objects are made of ``fields``; nulls are left out,
     which reads back as null.  Fails if the name exists.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
@@ -36,20 +37,26 @@ def write_snapshot(df: DataFrame, root: str, prefix: str = SNAPSHOT_PREFIX,
     spark = df.sparkSession
     if path_exists(spark, path):
         raise SnapshotExistsError(f"snapshot {path} exists")
+    if "record" in df.columns:
+        df.select("record").write.mode("errorifexists").text(path)
+        return path
     df.select(*fields).write.mode("errorifexists").option("encoding", "UTF-8").json(path)
     return path
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA,
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = RAW_SCHEMA,
                   multi_line: bool | None = None) -> DataFrame:
     """Read a snapshot with every field typed as given (text by default).
 
     A folder is read as JSON Lines; a single file as one top-level array
-    (``multi_line``), where an empty array yields an empty table.
+    (``multi_line``), where an empty array yields an empty table.  Without a schema,
+    fields and types are inferred from all records.  A damaged file fails the read.
     """
     if multi_line is None:
         multi_line = not is_directory(spark, path)
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema)
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.json(path)
