@@ -17,14 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..staging import stage
 
-LEAF_ROWS = 250
-MOST_LEAVES = 40_000
+SAMPLE = 20_000  # vectors that the tree is fitted on, at most
 BRANCHES = 8
 PIECE_ROWS = 20_000  # of a leaf that are compared in one task
 TWIN = ("twin_a", "twin_b")  # 128-bit identity of a vector's content
@@ -73,6 +73,7 @@ class Tree:
     def best_leaves(self, query: np.ndarray, most: int) -> list[int]:
         """Up to ``most`` leaves, best bin first."""
         # Only the direction of a query matters; scaled like the stored vectors it lies among them.
+        query = np.asarray(query, dtype=float)
         point = np.append(query * (self.longest / np.linalg.norm(query)), 0.0)
         queue, found = [(0.0, 0)], []
         while queue and len(found) < most:
@@ -117,47 +118,49 @@ def grow_tree(sample: np.ndarray, longest: float, leaf_rows: int, rounds: int =
     return tree
 
 
-def top_matches(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
-    """(query position, id, score) of the ``k`` best ids for each query; ties go to smaller ids."""
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def top_matches(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floors: np.ndarray | None = None):
+    """Positions of queries, ids and scores of the ``k`` best ids for each query, or more where many score alike.
+
+    Scores under a query's floor are left out.
+    """
+    found = []
     for start in range(0, len(queries), 256):
         rough = queries[start : start + 256] @ vectors.T
-        for i, row in enumerate(rough):
-            query = queries[start + i]
-            if len(row) > k:
-                # A product of matrices may round equal vectors differently: allow for it, then score each alike.
-                slack = 1e-9 * (np.abs(row).max() + 1e-300)
-                near = np.flatnonzero(row >= np.partition(row, -k)[-k] - slack)
-            else:
-                near = np.arange(len(row))
-            scores = (vectors[near] * query).sum(axis=1)
-            best = np.lexsort((ids[near], -scores))[:k]
-            yield start + i, ids[near][best], scores[best]
-
-
-def nearest_of_all(stored: DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """(query, vec_id, leaf, score) of the true ``k`` nearest rows, for a bounded set of queries."""
-    shared = stored.sparkSession.sparkContext.broadcast(np.stack(queries["v"].to_list()))
+        # A product of matrices may round equal vectors differently: allow for it, then score each alike.
+        least = np.full(len(rough), -np.inf) if floors is None else floors[start : start + 256]
+        if len(vectors) > k:
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+        query, row = np.nonzero(rough >= (least - 1e-9 * np.abs(rough).max(axis=1))[:, None])
+        found.append((start + query, ids[row], (vectors[row] * queries[start + query]).sum(axis=1)))
+    return [np.concatenate(part) for part in zip(*found)]
+
+
+def nearest_of_all(stored: DataFrame, queries: np.ndarray, k: int) -> DataFrame:
+    """(query, leaf) of the true ``k`` nearest rows for each of a bounded set of queries."""
+    shared = stored.sparkSession.sparkContext.broadcast(queries)
 
     def compare(batches):
         for batch in batches:
             if len(batch):
-                ids, leaves = batch["vec_id"].to_numpy(), dict(zip(batch["vec_id"], batch["leaf"]))
-                for query, best, scores in top_matches(shared.value, ids, np.stack(batch["v"].to_list()), k):
-                    yield pd.DataFrame({"query": query, "vec_id": best, "leaf": [leaves[i] for i in best], "score": scores})
+                query, row, score = top_matches(shared.value, np.arange(len(batch)), np.stack(batch["v"].to_list()), k)
+                yield pd.DataFrame({"query": query, "vec_id": batch["vec_id"].to_numpy()[row],
+                                    "leaf": batch["leaf"].to_numpy()[row], "score": score})
 
     found = stored.select("vec_id", "leaf", "v").mapInPandas(compare, "query long, vec_id long, leaf long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank").toPandas()
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "leaf")
 
 
 def visits_for_recall(tree: Tree, stored: DataFrame, k: int, recall: float, drawn: int) -> int:
     """Leaves a query must visit to find the share ``recall`` of its true neighbours on average."""
-    queries = stored.orderBy("twin_b", "vec_id").limit(drawn).select("v").toPandas()
-    true = nearest_of_all(stored, queries, k)
-    needed = []
-    for query, leaves in true.groupby("query")["leaf"]:
-        order = {leaf: i + 1 for i, leaf in enumerate(tree.best_leaves(queries["v"][query], len(tree.children)))}
-        needed += [order[leaf] for leaf in leaves]
+    queries = matrix(stored.orderBy("twin_b", "vec_id").limit(drawn).select("v").toArrow().column(0))
+    order = [{leaf: i + 1 for i, leaf in enumerate(tree.best_leaves(q, len(tree.children)))} for q in queries]
+    needed = [order[row["query"]][row["leaf"]] for row in nearest_of_all(stored, queries, k).collect()]
     return int(np.quantile(needed, recall, method="higher"))
 
 
@@ -179,9 +182,11 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     if not size["n"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    leaves = min(max(size["n"] // LEAF_ROWS, 1), MOST_LEAVES)
-    sample = stored.orderBy("twin_a", "vec_id").limit(20 * leaves).select("v").toPandas()
-    tree = grow_tree(np.stack(sample["v"].to_list()), float(np.sqrt(size["long"])), max(len(sample) // leaves, 1))
+    drawn = stored.orderBy("twin_a", "vec_id").limit(SAMPLE).select("vec_id", "v").toArrow()
+    sample = matrix(drawn.column(1))
+    # As many leaves as balance the work of choosing them and of reading them.
+    leaves = int(np.sqrt(size["n"]) / 2) + 1
+    tree = grow_tree(sample, float(np.sqrt(size["long"])), max(2 * len(sample) // leaves, 1))
     shared = spark.sparkContext.broadcast(tree)
 
     @F.pandas_udf("long")
@@ -191,27 +196,41 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     stored = stage(stored.withColumn("leaf", leaf_of("v")), "vectors-filed")
     visits = visits_for_recall(tree, stored, k, recall, calibration_queries)
 
-    @F.pandas_udf("array<long>")
-    def best_leaves(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda v: shared.value.best_leaves(v, visits))
+    known = spark.sparkContext.broadcast((drawn.column(0).to_numpy(), sample))
+
+    @F.pandas_udf("leaves array<long>, ids array<long>, scores array<double>")
+    def plan(vectors: pd.Series) -> pd.DataFrame:
+        """The leaves to visit, and the k + 1 best of the sample, which others must beat."""
+        ids, rows = known.value
+        plans = []
+        for v in vectors:
+            _, best, scores = top_matches(v[None, :], ids, rows, k + 1)
+            order = np.lexsort((best, -scores))[: k + 1]
+            plans.append((shared.value.best_leaves(v, visits), best[order], scores[order]))
+        return pd.DataFrame(plans, columns=["leaves", "ids", "scores"])
 
     # Equal queries are searched once; crowded leaves are compared in pieces.
     pieces = stored.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).cast("int").alias("pieces"))
     queries = usable.where(is_query)
-    asked = (queries.select(*TWIN, "v").dropDuplicates(list(TWIN)).withColumn("leaf", F.explode(best_leaves("v")))
-             .join(pieces, "leaf").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces"))
+    plans = stage(queries.select(*TWIN, "v").dropDuplicates(list(TWIN)).withColumn("plan", plan("v")).select(*TWIN, "v", "plan.*"), "plans")
+    floor = F.when(F.size("scores") > k, F.element_at("scores", -1)).otherwise(float("-inf"))
+    asked = (plans.select(*TWIN, "v", floor.alias("floor"), F.explode("leaves").alias("leaf")).join(pieces, "leaf")
+             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces"))
     filed = stored.join(pieces, "leaf").select("vec_id", "v", "leaf", F.pmod("vec_id", F.col("pieces")).cast("int").alias("piece"))
 
     def compare(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asking) and len(rows):
-            a, b = asking[TWIN[0]].to_numpy(), asking[TWIN[1]].to_numpy()
-            for q, ids, scores in top_matches(np.stack(asking["v"].to_list()), rows["vec_id"].to_numpy(), np.stack(rows["v"].to_list()), k + 1):
-                out.append(pd.DataFrame({TWIN[0]: a[q], TWIN[1]: b[q], "vec_id": ids, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({TWIN[0]: [], TWIN[1]: [], "vec_id": [], "score": []})
+        if asking.empty or rows.empty:
+            return pd.DataFrame({TWIN[0]: [], TWIN[1]: [], "vec_id": [], "score": []})
+        query, ids, scores = top_matches(np.stack(asking["v"].to_list()), rows["vec_id"].to_numpy(), np.stack(rows["v"].to_list()),
+                                         k + 1, asking["floor"].to_numpy())
+        return pd.DataFrame({TWIN[0]: asking[TWIN[0]].to_numpy()[query], TWIN[1]: asking[TWIN[1]].to_numpy()[query],
+                             "vec_id": ids, "score": scores})
 
     found = (asked.groupBy("leaf", "piece").cogroup(filed.groupBy("leaf", "piece"))
              .applyInPandas(compare, f"{TWIN[0]} long, {TWIN[1]} long, vec_id long, score double"))
+    sampled = plans.select(*TWIN, F.explode(F.arrays_zip("ids", "scores")).alias("one"))
+    found = (found.unionByName(sampled.select(*TWIN, F.col("one.ids").alias("vec_id"), F.col("one.scores").alias("score")))
+             .groupBy(*TWIN, "vec_id").agg(F.max("score").alias("score")))
     best = F.row_number().over(Window.partitionBy(*TWIN).orderBy(F.desc("score"), "vec_id"))
     found = found.withColumn("best", best).where(F.col("best") <= k + 1).drop("best")
 
