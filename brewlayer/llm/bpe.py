@@ -53,11 +53,13 @@ class WordEncoder:
         # Symbols of a word: a byte as itself, the last one raised by 256.
         letters = byte_letters()
         self.automaton = ahocorasick.Automaton()
+        self.lengths = {}
         for token, i in vocab.items():
             last = token.endswith(end) and token != end
             symbols = [letters[c] for c in (token[: -len(end)] if last else token)]
             word = "".join(map(chr, symbols[:-1])) + chr(symbols[-1] + 256 * last)
             self.automaton.add_word(word, (i, len(word)))
+            self.lengths[i] = len(word)
         self.automaton.make_automaton()
         self.joins: dict[tuple[int, int], tuple[int, int]] = {}  # pair -> rank, token
         self.made: dict[int, tuple[int, int, int]] = {}  # token -> rank, its parts
@@ -67,14 +69,14 @@ class WordEncoder:
             self.joins[pair] = rank, token
             self.made.setdefault(token, (rank, *pair))
         self.apart = Memo(lambda key: self.stay_apart(key >> 20, key & 0xFFFFF))
-        self.encoded = Memo(self.encode_word, limit=200_000)
-        self.chunks = Memo(self.encode_chunk, limit=300_000)
+        self.encoded = Memo(self.encode_chunk)
 
         specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = {text: np.uint32(i).tobytes() for text, i in specials.items()}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")").split if specials else None
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.names = {i: t.encode() for t, i in (vocab | specials).items()}
+        names = {i: t.encode() for t, i in (vocab | specials).items()}
+        self.names = [names.get(i, b"") for i in range(max(names) + 1)]
 
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether the merges leave tokens ``a`` and ``b`` as they are when they stand side by side.
@@ -98,23 +100,24 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Little-endian 32-bit ids of one word."""
-        raw = word.encode().decode("latin-1")
-        size, apart = len(raw), self.apart
-        last, start = [-1] * size, [0] * size
+        raw = word if word.isascii() else word.encode().decode("latin-1")
+        apart, last = self.apart, [-1] * len(raw)
         for at, (token, length) in self.automaton.iter(raw[:-1] + chr(ord(raw[-1]) + 256)):
-            if last[at] < 0:
-                before = at - length
-                if before < 0 or apart[last[before] << 20 | token]:
-                    last[at], start[at] = token, before
-        ids, at = [], size - 1
+            if last[at] < 0 and (length > at or apart[last[at - length] << 20 | token]):
+                last[at] = token
+        ids, at, lengths = [], len(raw) - 1, self.lengths
         while at >= 0:
             ids.append(last[at])
-            at = start[at]
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+            at -= lengths[last[at]]
+        ids.reverse()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Ids of lower-case text, word for word; words never hold white space."""
-        return b"".join(map(self.encoded.__getitem__, self.words(chunk)))
+        words = [chunk] if chunk.isalpha() else self.words(chunk)
+        if len(words) == 1:
+            return self.encode_word(words[0])
+        return b"".join(map(self.encoded.__getitem__, words))
 
     def encode_plain(self, text: str) -> bytes:
         if not text.isascii():
@@ -123,7 +126,7 @@ class WordEncoder:
         text = text.lower()
         if CONTROLS.search(text):
             return self.encode_chunk(text)
-        return b"".join(map(self.chunks.__getitem__, text.split()))
+        return b"".join(map(self.encoded.__getitem__, text.split()))
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of a whole text; special tokens in it count as such."""
