@@ -3,8 +3,9 @@
 Latin letters fold as in ``ascii_fold``; Greek and Cyrillic letters map through
 the small tables below; Hangul syllables are romanised by their jamo (Revised
 Romanization), and kana by Hepburn syllables, with voiced forms derived from the
-base syllable.  Characters without a rule (CJK ideographs among them) become
-``?``.  Runs as an Arrow-batched Python helper inside tasks.
+base syllable.  CJK ideographs get the readings of the ICU library that comes with
+Spark, asked once per application.  Characters without a rule become ``?``.  Runs as an
+Arrow-batched Python helper inside tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import functools
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,22 +117,36 @@ def _char(ch: str) -> str:
     return UNKNOWN
 
 
-def transliterate_python(text):
-    """ASCII transliteration of one string; null stays null."""
+def transliterate_python(text, readings=None):
+    """ASCII transliteration of one string; null stays null.
+
+    ``readings`` maps ideographs to Latin syllables, which are parted by spaces.
+    """
     if text is None:
         return None
-    return "".join(_char(ch) for ch in text)
+    if not readings or text.isascii():
+        return "".join(map(_char, text))
+    out = []
+    for before, ch in zip(" " + text, text):
+        reading = readings.get(ch)
+        out.append(_char(ch) if reading is None else " " + reading if before in readings else reading)
+    return "".join(out)
 
 
-@F.pandas_udf(T.StringType())
-def _transliterate(texts: pd.Series) -> pd.Series:
-    return texts.map(transliterate_python, na_action="ignore")
+@functools.lru_cache(maxsize=1)
+def ideograph_readings(application: str):
+    """Broadcast table of the Latin reading of each unified CJK ideograph."""
+    spark = SparkSession.active()
+    signs = [chr(cp) for block in ((0x3400, 0x4DC0), (0x4E00, 0xA000)) for cp in range(*block)]
+    latin = spark._jvm.com.ibm.icu.text.Transliterator.getInstance("Han-Latin; Latin-ASCII").transliterate("\n".join(signs))
+    found = zip(signs, (reading.strip() for reading in latin.split("\n")))
+    return spark.sparkContext.broadcast({sign: reading for sign, reading in found if reading and reading.isascii()})
 
 
 def transliterate(col) -> Column:
     """Transliterate text of every script to ASCII (Arrow-batched helper)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _transliterate(c)
+    readings = ideograph_readings(SparkSession.active().sparkContext.applicationId)
+    return python_fold(col, lambda text: transliterate_python(text, readings.value))
 
 
 def python_fold(col, transliterator) -> Column:

@@ -12,7 +12,7 @@ from ..operators.aggregates import count_by
 from ..operators.cleaning import clean_records, flag_is_true
 from ..operators.dedup import asc_nulls_last, keep_first
 from ..operators.history import (
-    bounded_broadcast, brewery_moves, build_history, clean_per_snapshot, lifetimes, merge_into_history,
+    bounded_broadcast, brewery_moves, build_history, clean_per_snapshot, cohort_survival, lifetimes, merge_into_history,
     openings_and_closures, snapshot_diff, timed_snapshots, type_transitions,
 )
 from ..operators.quality import duplicate_ids, null_profile
@@ -97,6 +97,11 @@ def brewery_type_transitions(spark: SparkSession, root: str) -> DataFrame:
     return type_transitions(common.records(spark, root))
 
 
+def brewery_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the breweries first listed in the same snapshot that is still active in each later one."""
+    return cohort_survival(common.records(spark, root))
+
+
 def duplicate_ids_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Ids listed more than once in a snapshot, and how many distinct versions they have."""
     return duplicate_ids(common.records(spark, root))
@@ -228,6 +233,16 @@ JOIN snaps f ON f.idx = r.first_idx LEFT JOIN snaps nx ON nx.idx = r.last_idx +
 
 SILVER_INCREMENTAL_UPSERT_SQL = f"SELECT * FROM {sql.silver(sql.snapshot_rows(1), read_back=True)}"
 
+BREWERY_SURVIVAL_SQL = f"""
+WITH s AS {_TIMED_SILVER}, snaps AS {_TIMED},
+cohorts AS (SELECT id, min(idx) AS cohort FROM s GROUP BY id HAVING arg_min(active_status, idx) = 'true')
+SELECT f.key AS cohort_key, n.key AS snapshot_key, count(DISTINCT c.id) AS n_cohort, count(s.id) AS n_listed,
+  count(*) FILTER (WHERE s.active_status = 'true') AS n_active,
+  count(*) FILTER (WHERE s.active_status = 'true') / count(DISTINCT c.id) AS share_active
+FROM cohorts c JOIN snaps f ON f.idx = c.cohort JOIN snaps n ON n.idx >= c.cohort
+LEFT JOIN s ON s.id = c.id AND s.idx = n.idx GROUP BY 1, 2
+"""
+
 DUPLICATE_IDS_IN_SNAPSHOT_SQL = f"""
 SELECT snapshot_key, id, sum(c) AS n_copies, count(*) AS n_versions FROM (
   SELECT snapshot_key, {sql.RAW_LIST}, count(*) AS c FROM brewery_records WHERE id IS NOT NULL

@@ -70,6 +70,37 @@ def silver_clean_empty_input(spark: SparkSession, root: str) -> DataFrame:
     return common.publish_silver(common.snapshot_raw(spark, root, key=key)[1], path)
 
 
+def silver_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """One row that compares the snapshot behind the published silver table with the newest one.
+
+    The published table is that of the successful rebuild that finished last.  It is stale
+    if the newest snapshot was modified after the one it was built from, or if none was.
+    Raises FileNotFoundError when no snapshot is listed.
+    """
+    runs = read_table(spark, root, "silver_runs").where("status = 'succeeded' AND finished_at IS NOT NULL")
+    published = (runs.orderBy(F.desc("finished_at"), F.desc("attempt_id")).limit(1)
+                 .select(F.lit(1).alias("one"), F.col("snapshot_key").alias("published_key"),
+                         F.col("snapshot_modified_at").alias("published_modified_at")))
+    newest = latest_snapshot(common.listing(spark, root)).select(
+        F.lit(1).alias("one"), F.col("key").alias("newest_key"), F.col("last_modified").alias("newest_modified_at"))
+    age = F.expr("(unix_micros(newest_modified_at) - unix_micros(published_modified_at)) DIV 1000000")
+    newer = F.coalesce(F.col("newest_modified_at") > F.col("published_modified_at"), F.lit(True))
+    return newest.join(published, "one", "left").select("published_key", "published_modified_at", "newest_key", "newest_modified_at",
+                                                        age.alias("age_seconds"), newer.alias("is_stale"))
+
+
+SILVER_FRESHNESS_SQL = """
+WITH n AS (SELECT key AS newest_key, last_modified AS newest_modified_at FROM snapshot_files
+  WHERE starts_with(key, 'breweries_') ORDER BY last_modified DESC, key DESC LIMIT 1),
+p AS (SELECT snapshot_key AS published_key, snapshot_modified_at AS published_modified_at FROM silver_runs
+  WHERE status = 'succeeded' AND finished_at IS NOT NULL ORDER BY finished_at DESC, attempt_id DESC LIMIT 1)
+SELECT published_key, published_modified_at, newest_key, newest_modified_at,
+  CAST(trunc((epoch_us(newest_modified_at) - epoch_us(published_modified_at)) / 1000000) AS BIGINT) AS age_seconds,
+  coalesce(newest_modified_at > published_modified_at, true) AS is_stale
+FROM n LEFT JOIN p ON true
+"""
+
+
 def dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
     """One whole raw copy per id of the newest snapshot (null ids: one row).
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("api_pages", "snapshot_files", "brewery_records", "customer", "nation", "region", "documents")
+TABLES = ("api_pages", "snapshot_files", "brewery_records", "silver_runs", "customer", "nation", "region", "documents")
 
 
 def data_dir(name: str) -> str:

@@ -53,6 +53,8 @@ CASES = {
     "null_profile_by_column": (history.null_profile_by_column, history.NULL_PROFILE_BY_COLUMN_SQL),
     "dedup_by_id_ordered": (history.dedup_by_id_ordered, history.DEDUP_BY_ID_ORDERED_SQL),
     "brewery_moves": (history.brewery_moves_between_snapshots, history.BREWERY_MOVES_SQL),
+    "brewery_survival": (history.brewery_survival, history.BREWERY_SURVIVAL_SQL),
+    "silver_freshness": (silver.silver_freshness, silver.SILVER_FRESHNESS_SQL),
     "type_transitions": (history.brewery_type_transitions, history.TYPE_TRANSITIONS_SQL),
 }
 

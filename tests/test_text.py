@@ -92,3 +92,14 @@ def test_python_fold_wraps_any_transliterator(spark):
     ship_package(spark)
     df = spark.createDataFrame([("abc",), ("",), (None,)], "s string")
     assert [r[0] for r in df.select(python_fold("s", str.upper)).collect()] == ["ABC", "", None]
+
+
+def test_letter_signs_fold_and_folding_twice_changes_nothing(spark):
+    df = spark.createDataFrame([("\u212bre \u00c5re \u212a",)], ["s"])
+    once = df.select(ascii_fold("s").alias("s"))
+    assert once.first()[0] == "Are Are K" == once.select(ascii_fold("s")).first()[0]
+
+
+def test_ideographs_get_readings(spark):
+    df = spark.createDataFrame([("麦酒 東京",), ("ビール",)], ["s"])
+    assert [r[0] for r in df.select(transliterate("s")).collect()][0] == "mai jiu dong jing"
