@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_pages import (
-    EMPTY_ARRAY, NOT_JSON, NOT_RECORD_ARRAY, NULL_BODY, RECORDS, body_field_types,
+    EMPTY_ARRAY, FIELD_KINDS, NOT_JSON, NOT_RECORD_ARRAY, NULL_BODY, RECORDS, body_field_types, record_field_kinds,
 )
 from ..operators.pages import (
     FailedRunError, decode_pages, explode_records, latest_run_id, page_status, received_records, run_records, run_summary,
@@ -33,19 +34,55 @@ def ingest_runs(decoded: DataFrame) -> DataFrame:
     return run_records(decoded, run_summary(page_status(decoded)))
 
 
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Each successful fetch run's records; every run is landed as its own snapshot."""
-    decoded = decoded_log(spark, root)
+def land_runs(decoded: DataFrame, bronze: str) -> dict[str, str]:
+    """Land every successful run as its own snapshot under ``bronze``; run_id -> path."""
     summary = run_summary(page_status(decoded)).where("succeeded") \
         .select("run_id", "first_empty_page", "n_records", F.unix_micros("ended_at").alias("ended_us")).collect()
-    records = ingest_runs(decoded)
-    bronze = work_dir(spark, "bronze")
+    landed = {}
     for row in summary:
         pages = decoded.where((F.col("run_id") == row["run_id"]) & (F.col("page") < row["first_empty_page"])
                               & (F.col("body_kind") == RECORDS))
         path = write_snapshot(received_records(pages).orderBy("page", "position"), bronze, at=utc_from_micros(row["ended_us"]))
         common.log.info("run %s landed as %s with %s records", row["run_id"], path, row["n_records"])
-    return records
+        landed[row["run_id"]] = path
+    return landed
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Each successful fetch run's records; every run is landed as its own snapshot."""
+    decoded = decoded_log(spark, root)
+    land_runs(decoded, work_dir(spark, "bronze"))
+    return ingest_runs(decoded)
+
+
+def landed_field_types(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and JSON types each successful run's landed records hold.
+
+    One row per run and field name of any run: how many records hold text, a number, a
+    boolean, a nested value or null there, or lack the field, and the type that fits the
+    run's values.  A change of the API shows as a change between runs.
+    """
+    landed = land_runs(decoded_log(spark, root), work_dir(spark, "bronze"))
+    runs = spark.createDataFrame([(run, os.path.basename(path)) for run, path in landed.items()], "run_id string, snapshot string")
+    empty = spark.createDataFrame([], "value string, snapshot string")
+    lines = spark.read.text(list(landed.values())).select(
+        "value", F.element_at(F.split("_metadata.file_path", "/"), -2).alias("snapshot")) if landed else empty
+    records = lines.join(F.broadcast(runs), "snapshot")  # one row per run
+    sizes = runs.join(records.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")), "run_id", "left").select(
+        "run_id", F.coalesce("n", F.lit(0)).alias("n"))
+    kinds = records.select("run_id", F.explode(record_field_kinds("value")).alias("one")).groupBy(
+        "run_id", "one.field").pivot("one.kind", FIELD_KINDS).count()
+    fields = kinds.agg(F.collect_set("field").alias("fields"))
+    grid = sizes.withColumn("one", F.lit(1)).join(fields.withColumn("one", F.lit(1)), "one").select(
+        "run_id", "n", F.explode("fields").alias("field"))
+    counts = grid.join(kinds, ["run_id", "field"], "left").fillna(0, FIELD_KINDS)
+    text, whole, fraction, boolean, nested, null = map(F.col, FIELD_KINDS)
+    values = text + whole + fraction + boolean + nested
+    fitting = (F.when(values == 0, "string").when(boolean == values, "boolean").when(whole == values, "bigint")
+               .when(whole + fraction == values, "double").otherwise("string"))
+    return counts.select("run_id", "field", text.alias("n_string"), (whole + fraction).alias("n_number"), boolean.alias("n_boolean"),
+                         nested.alias("n_nested"), null.alias("n_null"), (F.col("n") - values - null).alias("n_absent"),
+                         fitting.alias("inferred_type"))
 
 
 def run_health(spark: SparkSession, root: str) -> DataFrame:

@@ -98,3 +98,20 @@ def test_half_a_surrogate_pair_does_not_stop_decoding():
 
 def test_record_texts_keep_numbers_and_order():
     assert record_texts('[ {"b": 1.50,\n "a": "x]"} , {}]') == ['{"b": 1.50,  "a": "x]"}', "{}"]
+
+
+def test_field_types_of_landed_runs(spark, tmp_path):
+    # Two made-up runs between which the API changes.
+    first = '[{"id": "1", "size": 2, "open": true}, {"id": "2", "size": 2.0, "size": 3, "open": null}]'
+    second = '[{"id": 1, "size": 1e3, "Size": {"l": 1}}]'
+    rows = [(i, run, page, OLD + dt.timedelta(days=day, seconds=page), 200, body, 5)
+            for i, (run, day, page, body) in enumerate([("a", 0, 1, first), ("a", 0, 2, "[]"), ("b", 1, 1, second), ("b", 1, 2, "[]"), ("c", 2, 1, first)])]
+    columns = ["request_id", "run_id", "page", "requested_at", "status_code", "body", "elapsed_ms"]
+    log = spark.createDataFrame(rows, columns).select(*[F.col(f.name).cast(f.dataType) for f in PAGE_LOG_SCHEMA])
+    log.write.parquet(str(tmp_path / "api_pages.parquet"))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in bronze.landed_field_types(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("a", "id"): (2, 0, 0, 0, 0, 0, "string"), ("b", "id"): (0, 1, 0, 0, 0, 0, "bigint"),
+        ("a", "size"): (0, 2, 0, 0, 0, 0, "bigint"), ("b", "size"): (0, 1, 0, 0, 0, 0, "double"),
+        ("a", "open"): (0, 0, 1, 0, 1, 0, "boolean"), ("b", "open"): (0, 0, 0, 0, 0, 1, "string"),
+        ("a", "Size"): (0, 0, 0, 0, 0, 2, "string"), ("b", "Size"): (0, 0, 0, 1, 0, 0, "string")}
