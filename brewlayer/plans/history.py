@@ -18,7 +18,7 @@ from ..operators.history import (
 from ..operators.quality import duplicate_ids, null_profile
 from ..schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, silver_with_key
 from ..session import work_dir
-from ..sources.listing import snapshot_listing
+from ..sources.listing import is_committed, snapshot_listing
 from ..sources.parquet import read_partitioned, write_partitioned, write_partitions
 from . import common
 from . import sqltext as sql
@@ -73,18 +73,39 @@ def snapshot_diff_latest(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_diff(clean_records(newest), clean_records(previous))
 
 
-def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of every brewery: the history up to the previous snapshot, with
-    the newest snapshot merged in (closing changed versions, opening new ones)."""
-    recs = common.records(spark, root)
-    snaps = timed_snapshots(recs).orderBy(F.col("idx").desc()).limit(1).collect()
+def update_history(records: DataFrame, path: str) -> DataFrame:
+    """The type-2 history stored below ``path``, brought up to the newest snapshot in ``records``.
+
+    Each merge leaves a whole table in ``<path>/<snapshot key>``; the newest one whose job
+    finished is the history so far.  Only later snapshots are cleaned and merged into it,
+    one after the other; with no history yet, all are built in one pass.  A rerun changes
+    nothing, and a merge that was stopped is done again.  A snapshot that turns up late,
+    with a time before the last merge, needs a new ``path``.
+    """
+    spark = records.sparkSession
+    snaps = timed_snapshots(records).orderBy("idx").select("key", F.unix_micros("t").alias("micros")).collect()
     if not snaps:
-        return build_history(recs)
-    last_key, last_t = snaps[0]["key"], snaps[0]["t"]
-    earlier = recs.where(F.col("snapshot_key") != last_key)
-    history = common.stage(build_history(earlier), "history")
-    newest = clean_records(recs.where(F.col("snapshot_key") == last_key).drop("snapshot_key"))
-    return merge_into_history(history, newest, last_t)
+        return build_history(records)
+    tables = [f"{path.rstrip('/')}/{snap['key']}" for snap in snaps]
+    merged = next((i for i in reversed(range(len(snaps))) if is_committed(spark, tables[i])), None)
+    if merged is None:
+        merged = len(snaps) - 1
+        build_history(records).write.mode("overwrite").parquet(tables[merged])
+    for i in range(merged + 1, len(snaps)):
+        newest = clean_records(records.where(F.col("snapshot_key") == snaps[i]["key"]).drop("snapshot_key"))
+        taken = F.timestamp_micros(F.lit(snaps[i]["micros"]))
+        merge_into_history(spark.read.parquet(tables[i - 1]), newest, taken).write.mode("overwrite").parquet(tables[i])
+    return spark.read.parquet(tables[-1])
+
+
+def brewery_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of every brewery: stored up to the previous snapshot, then the newest
+    one merged in (closing changed versions, opening new ones)."""
+    recs, path = common.records(spark, root), work_dir(spark, "history")
+    newest = timed_snapshots(recs).orderBy(F.col("idx").desc()).limit(1).select("key").collect()
+    if newest:
+        update_history(recs.where(F.col("snapshot_key") != newest[0]["key"]), path)
+    return update_history(recs, path)
 
 
 def brewery_moves_between_snapshots(spark: SparkSession, root: str) -> DataFrame:

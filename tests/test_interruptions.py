@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlayer.functions.json_pages import decode_body, record_texts
+from brewlayer.operators.history import build_history, timed_snapshots
 from brewlayer.operators.joins import bounded_broadcast
 from brewlayer.plans import bronze, history, medallion
 from brewlayer.schemas import PAGE_LOG_SCHEMA, RAW_FIELDS, SILVER_SCHEMA
@@ -115,3 +116,14 @@ def test_field_types_of_landed_runs(spark, tmp_path):
         ("a", "size"): (0, 2, 0, 0, 0, 0, "bigint"), ("b", "size"): (0, 1, 0, 0, 0, 0, "double"),
         ("a", "open"): (0, 0, 1, 0, 1, 0, "boolean"), ("b", "open"): (0, 0, 0, 0, 0, 1, "string"),
         ("a", "Size"): (0, 0, 0, 0, 0, 2, "string"), ("b", "Size"): (0, 0, 0, 1, 0, 0, "string")}
+
+
+def test_history_merged_snapshot_by_snapshot_equals_a_full_build(spark, tmp_path):
+    records = spark.read.parquet(data_dir("sf0.001") + "/brewery_records.parquet").where("snapshot_key < 'breweries_2026-09'")
+    keys = [r["key"] for r in timed_snapshots(records).orderBy("idx").collect()]
+    for n in range(2, len(keys) + 1):
+        stored = history.update_history(records.where(F.col("snapshot_key").isin(keys[:n])), str(tmp_path))
+    assert rows_of_spark(stored) == rows_of_spark(build_history(records))
+    before = {d: os.path.getmtime(tmp_path / d / "_SUCCESS") for d in os.listdir(tmp_path)}
+    history.update_history(records, str(tmp_path))
+    assert before == {d: os.path.getmtime(tmp_path / d / "_SUCCESS") for d in os.listdir(tmp_path)} and sorted(before) == keys[1:]
