@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .memo import Memo, Shared
+from .workers import ready_workers
 
 NEVER = 1 << 60
 CONTROLS = re.compile("[\x1c-\x1f]")  # Python splits at these separators, the tokenizer doesn't
@@ -146,7 +146,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", output: s
 
     Null and empty texts have no ids.  A column already called ``output`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     shared = Shared(docs.sparkSession, vocabulary)
 
     @F.pandas_udf("binary")
@@ -158,7 +158,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", output: s
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its ids stand for."""
-    ship_package(encoded.sparkSession)
+    ready_workers(encoded.sparkSession)
     shared = Shared(encoded.sparkSession, vocabulary)
 
     @F.pandas_udf("string")

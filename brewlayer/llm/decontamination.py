@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .hash_filter import HashFilter
 from .word_hashes import mix, word_hashes
+from .workers import ready_workers
 
 
 def spaced_masks(window: int, swapped: int) -> list[np.ndarray]:
@@ -83,7 +83,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     ``windows`` counts the places where such a run starts, ``same_words`` is of the best
     one.  Items and documents with fewer words can't match.  Items may repeat and be null.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     masks = spaced_masks(window, swapped)
     # Equal passages of many items count once, for the smallest item.
     items = (window_hits(benchmark, "item_id", window, masks).groupBy("seed", "words")

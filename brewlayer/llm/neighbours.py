@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..staging import stage
+from .workers import ready_workers
 
 SAMPLE = 20_000  # vectors that the tree is fitted on, at most
 BRANCHES = 8
@@ -172,7 +172,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     fewer than ``k`` other rows all are returned; an empty table gives no rows.
     """
     spark = table.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     usable = stage(usable_vectors(table, key, vector), "vectors")
     # Of equal vectors only the first k + 1 can be among anyone's k nearest, as ties go to smaller ids.
     nth = F.row_number().over(Window.partitionBy(*TWIN).orderBy("vec_id"))

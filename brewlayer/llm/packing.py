@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..staging import stage
 from .memo import Memo, Shared
+from .workers import ready_workers
 
 GROUP_TOKENS = 4_000_000  # packed together in one task
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,7 +105,7 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = 2048, key: str = "
     vocabulary.  Null and empty texts have no tokens and stand in no row.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     shared = Shared(spark, ranks)
 
     @F.pandas_udf("array<binary>")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from .workers import ready_workers
 
 FEATURE_BITS = 18
 ORDERS = (1, 2, 3, 4)
@@ -164,7 +164,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 300
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
     """``docs`` with the probability that each text is good.  A null text scores as an empty one."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

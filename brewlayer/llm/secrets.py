@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from .workers import ready_workers
 
 SHORTEST = 16
 CANDIDATE = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_\-]{%d,}={0,2}(?!\w)" % SHORTEST)
@@ -159,7 +159,7 @@ def train_secret_scanner(docs: DataFrame, per_label: int = 5000) -> SecretScanne
 
     Where one kind is missing, findings are judged by their label alone.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     common = common_words(docs)
 
     def findings(batches):

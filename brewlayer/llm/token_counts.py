@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .memo import Memo, Shared
+from .workers import ready_workers
 
 MARK = "▁"  # stands for a space inside pieces
 
@@ -71,7 +71,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", output: s
 
     A column that is already called ``output`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     model = Shared(docs.sparkSession, model_path)
 
     @F.pandas_udf("long")
