@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.clusters import linked_components
-from ..session import ship_package
 from ..staging import stage
 from .hash_filter import HashFilter
 from .word_hashes import mix, shingles, word_hashes
+from .workers import ready_workers
 
 PARTS = 4  # of the order, for counting overlaps
-BLOCK_GRAMS = 300_000  # n-grams of texts that are compared with each other in one task
+BLOCK_GRAMS = 500_000  # n-grams of texts that are compared with each other in one task
 
 
 class Fragments:
@@ -146,7 +146,8 @@ def similar_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame
 def links_between(ids, sizes, labels, first, grams: list[np.ndarray], percent: int):
     """Links from the texts marked in ``first`` to any that join different labels; no more than texts.
 
-    One text at a time is counted against all others in a single pass over their n-grams.
+    Texts come in the order of their sizes.  One at a time is counted against all those
+    of a size that could link, in a single pass over their n-grams.
     """
     group = {label: label for label in labels}
 
@@ -159,13 +160,15 @@ def links_between(ids, sizes, labels, first, grams: list[np.ndarray], percent: i
     places = np.unique(np.concatenate(grams), return_inverse=True)[1]
     starts = np.cumsum([0, *map(len, grams)])
     here, found = np.zeros(places.max() + 1, dtype=np.int32), []
+    low = np.searchsorted(sizes * 100, sizes * percent, side="left")
+    high = np.searchsorted(sizes * percent, sizes * 100, side="right")
     for i in np.flatnonzero(first):
-        own = places[starts[i] : starts[i + 1]]
+        own, others = places[starts[i] : starts[i + 1]], slice(low[i], high[i])
         here[own] = 1
-        shared = np.add.reduceat(here[places], starts[:-1])
+        shared = np.add.reduceat(here[places[starts[low[i]] : starts[high[i]]]], starts[others] - starts[low[i]])
         here[own] = 0
-        near = shared * 100 >= (sizes + sizes[i] - shared) * percent
-        for j in np.flatnonzero(near):
+        near = shared * 100 >= (sizes[others] + sizes[i] - shared) * percent
+        for j in low[i] + np.flatnonzero(near):
             a, b = top(labels[i]), top(labels[j])
             if a != b:
                 group[max(a, b)] = min(a, b)
@@ -177,23 +180,24 @@ def links_in_blocks(members: DataFrame, parts: DataFrame, percent: int) -> DataF
     """(a, b) links that join different labels within each ``cluster`` of ``members``.
 
     ``members`` has doc_id, n, label and cluster.  Blocks hold a bounded number of
-    n-grams; every pair of blocks of a cluster is one group of work.
+    n-grams of texts of about one size; every pair of blocks with sizes that could link is
+    one group of work.
     """
     before = Window.partitionBy("cluster").orderBy("n", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     placed = members.withColumn("block", F.floor(F.sum("n").over(before) / BLOCK_GRAMS))
-    blocks = placed.groupBy("cluster").agg(F.max("block").alias("last"))
-    other = F.explode(F.sequence(F.lit(0), F.col("last")))
-    placed = (placed.join(blocks, "cluster").withColumn("other", other)
+    blocks = placed.groupBy("cluster", F.col("block").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    may_link = (F.col("high") * 100 >= F.col("n") * percent) & (F.col("low") * percent <= F.col("n") * 100)
+    placed = (placed.join(blocks, "cluster").where(may_link)
               .select("doc_id", "n", "label", "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                       (F.col("block") > F.col("other")).cast("int").alias("side")))
 
     def compare(frame):
         import pandas as pd
 
-        texts = frame.groupby("doc_id", sort=True)
-        first = texts.first()
+        texts = frame.groupby(["n", "doc_id"], sort=True)
+        first = texts.first().reset_index()
         grams = [np.concatenate([np.frombuffer(x, np.uint64) for x in own]) for _, own in texts["grams"]]
-        found = links_between(first.index.to_list(), first["n"].to_numpy(), first["label"].to_list(), first["side"].to_numpy() == 0, grams, percent)
+        found = links_between(first["doc_id"].to_list(), first["n"].to_numpy(), first["label"].to_list(), first["side"].to_numpy() == 0, grams, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return placed.join(parts, "doc_id").groupBy("cluster", "i", "j").applyInPandas(compare, "a long, b long")
@@ -208,7 +212,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     the row's own included.  Null texts and texts without words have no n-grams and link
     with nothing.  Copies form one group, however many there are.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     documents = stage(set_identity(docs, width), "gram-sets")
     sets = documents.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
 
