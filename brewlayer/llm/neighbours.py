@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then filed under one lea
 query walks the tree best bin first: a priority queue holds the branches seen so far,
 and the closest one is opened next, leaf after leaf.  How many leaves a query visits is
 calibrated: queries drawn from the table are also compared with all rows, and visits
-widen until the wanted share of true neighbours is found.
+widen until the wanted share of true neighbours is found.  Answers come from the visited
+leaves only.
 
 Largest inner product becomes smallest distance by one more coordinate that gives all
 stored vectors the same length.  Scores are always inner products of the original vectors.
@@ -13,7 +14,7 @@ stored vectors the same length.  Scores are always inner products of the origina
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,7 @@ class Tree:
     centres: np.ndarray
     children: list[list[int]]
     longest: float  # norm that stored vectors are filled up to
+    filed: dict[int, int] = field(default_factory=dict)  # rows under each leaf
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0)
@@ -70,17 +72,18 @@ class Tree:
                 open_nodes += self.children[node]
         return at
 
-    def best_leaves(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, best bin first."""
+    def best_leaves(self, query: np.ndarray, most: int, rows: int = 0) -> list[int]:
+        """``most`` leaves, best bin first, and more until they hold ``rows`` rows; fewer if there are no more."""
         # Only the direction of a query matters; scaled like the stored vectors it lies among them.
         query = np.asarray(query, dtype=float)
         point = np.append(query * (self.longest / np.linalg.norm(query)), 0.0)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < most or held < rows):
             _, node = heapq.heappop(queue)
             branches = self.children[node]
             if not branches:
                 found.append(node)
+                held += self.filed.get(node, 0)
                 continue
             gaps = ((self.centres[branches] - point) ** 2).sum(axis=1)
             for gap, branch in zip(gaps.tolist(), branches):
@@ -140,16 +143,18 @@ def top_matches(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: in
     return [np.concatenate(part) for part in zip(*found)]
 
 
-def nearest_of_all(stored: DataFrame, queries: np.ndarray, k: int) -> DataFrame:
-    """(query, leaf) of the true ``k`` nearest rows for each of a bounded set of queries."""
-    shared = stored.sparkSession.sparkContext.broadcast(queries)
+def nearest_of_all(stored: DataFrame, own: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """(query, leaf) of the true ``k`` nearest other rows for each of a bounded set of queries with ids ``own``."""
+    shared = stored.sparkSession.sparkContext.broadcast((own, queries))
 
     def compare(batches):
+        own, queries = shared.value
         for batch in batches:
             if len(batch):
-                query, row, score = top_matches(shared.value, np.arange(len(batch)), np.stack(batch["v"].to_list()), k)
-                yield pd.DataFrame({"query": query, "vec_id": batch["vec_id"].to_numpy()[row],
-                                    "leaf": batch["leaf"].to_numpy()[row], "score": score})
+                query, row, score = top_matches(queries, np.arange(len(batch)), np.stack(batch["v"].to_list()), k + 1)
+                found = pd.DataFrame({"query": query, "vec_id": batch["vec_id"].to_numpy()[row],
+                                      "leaf": batch["leaf"].to_numpy()[row], "score": score})
+                yield found[found["vec_id"].to_numpy() != own[query]]
 
     found = stored.select("vec_id", "leaf", "v").mapInPandas(compare, "query long, vec_id long, leaf long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
@@ -158,18 +163,20 @@ def nearest_of_all(stored: DataFrame, queries: np.ndarray, k: int) -> DataFrame:
 
 def visits_for_recall(tree: Tree, stored: DataFrame, k: int, recall: float, drawn: int) -> int:
     """Leaves a query must visit to find the share ``recall`` of its true neighbours on average."""
-    queries = matrix(stored.orderBy("twin_b", "vec_id").limit(drawn).select("v").toArrow().column(0))
+    drawn_rows = stored.orderBy("twin_b", "vec_id").limit(drawn).select("vec_id", "v").toArrow()
+    own, queries = drawn_rows.column(0).to_numpy(), matrix(drawn_rows.column(1))
     order = [{leaf: i + 1 for i, leaf in enumerate(tree.best_leaves(q, len(tree.children)))} for q in queries]
-    needed = [order[row["query"]][row["leaf"]] for row in nearest_of_all(stored, queries, k).collect()]
-    return int(np.quantile(needed, recall, method="higher"))
+    needed = [order[row["query"]][row["leaf"]] for row in nearest_of_all(stored, own, queries, k).collect()]
+    return int(np.quantile(needed, recall, method="higher")) if needed else 1
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-                       recall: float = 0.95, calibration_queries: int = 256) -> DataFrame:
+                       recall: float = 0.95, calibration_queries: int = 256, sample_rows: int = SAMPLE) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` nearest rows found for each query row.
 
     ``is_query`` is a condition on ``vec_id``.  A query is never its own neighbour.  With
-    fewer than ``k`` other rows all are returned; an empty table gives no rows.
+    fewer than ``k`` other rows all are returned; an empty table gives no rows.  The tree is
+    fitted on up to ``sample_rows`` vectors.
     """
     spark = table.sparkSession
     ready_workers(spark)
@@ -182,8 +189,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     if not size["n"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
-    drawn = stored.orderBy("twin_a", "vec_id").limit(SAMPLE).select("vec_id", "v").toArrow()
-    sample = matrix(drawn.column(1))
+    drawn = stored.orderBy("twin_a", "vec_id").limit(sample_rows).select("v").toArrow()
+    sample = matrix(drawn.column(0))
     # As many leaves as balance the work of choosing them and of reading them.
     leaves = int(np.sqrt(size["n"]) / 2) + 1
     tree = grow_tree(sample, float(np.sqrt(size["long"])), max(2 * len(sample) // leaves, 1))
@@ -196,25 +203,26 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     stored = stage(stored.withColumn("leaf", leaf_of("v")), "vectors-filed")
     visits = visits_for_recall(tree, stored, k, recall, calibration_queries)
 
-    known = spark.sparkContext.broadcast((drawn.column(0).to_numpy(), sample))
+    sizes = stored.groupBy("leaf").count()
+    tree.filed = {row["leaf"]: row["count"] for row in sizes.collect()}
+    known = spark.sparkContext.broadcast((tree, sample, tree.leaf_of(sample)))
 
-    @F.pandas_udf("leaves array<long>, ids array<long>, scores array<double>")
+    @F.pandas_udf("leaves array<long>, floor double")
     def plan(vectors: pd.Series) -> pd.DataFrame:
-        """The leaves to visit, and the k + 1 best of the sample, which others must beat."""
-        ids, rows = known.value
+        """The leaves to visit, and a score that k + 1 of their rows reach, so that others needn't leave their task."""
+        tree, rows, filed = known.value
         plans = []
         for v in vectors:
-            _, best, scores = top_matches(v[None, :], ids, rows, k + 1)
-            order = np.lexsort((best, -scores))[: k + 1]
-            plans.append((shared.value.best_leaves(v, visits), best[order], scores[order]))
-        return pd.DataFrame(plans, columns=["leaves", "ids", "scores"])
+            leaves = tree.best_leaves(v, visits, k + 1)
+            scores = (rows @ v)[np.isin(filed, leaves)]
+            plans.append((leaves, np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf))
+        return pd.DataFrame(plans, columns=["leaves", "floor"])
 
     # Equal queries are searched once; crowded leaves are compared in pieces.
-    pieces = stored.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).cast("int").alias("pieces"))
+    pieces = sizes.select("leaf", F.ceil(F.col("count") / PIECE_ROWS).cast("int").alias("pieces"))
     queries = usable.where(is_query)
     plans = stage(queries.select(*TWIN, "v").dropDuplicates(list(TWIN)).withColumn("plan", plan("v")).select(*TWIN, "v", "plan.*"), "plans")
-    floor = F.when(F.size("scores") > k, F.element_at("scores", -1)).otherwise(float("-inf"))
-    asked = (plans.select(*TWIN, "v", floor.alias("floor"), F.explode("leaves").alias("leaf")).join(pieces, "leaf")
+    asked = (plans.select(*TWIN, "v", "floor", F.explode("leaves").alias("leaf")).join(pieces, "leaf")
              .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces"))
     filed = stored.join(pieces, "leaf").select("vec_id", "v", "leaf", F.pmod("vec_id", F.col("pieces")).cast("int").alias("piece"))
 
@@ -228,9 +236,6 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
 
     found = (asked.groupBy("leaf", "piece").cogroup(filed.groupBy("leaf", "piece"))
              .applyInPandas(compare, f"{TWIN[0]} long, {TWIN[1]} long, vec_id long, score double"))
-    sampled = plans.select(*TWIN, F.explode(F.arrays_zip("ids", "scores")).alias("one"))
-    found = (found.unionByName(sampled.select(*TWIN, F.col("one.ids").alias("vec_id"), F.col("one.scores").alias("score")))
-             .groupBy(*TWIN, "vec_id").agg(F.max("score").alias("score")))
     best = F.row_number().over(Window.partitionBy(*TWIN).orderBy(F.desc("score"), "vec_id"))
     found = found.withColumn("best", best).where(F.col("best") <= k + 1).drop("best")
 

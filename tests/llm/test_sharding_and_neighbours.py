@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from brewlayer.llm import neighbours, sharding
@@ -47,6 +48,16 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert all(own.sort_values("rank")["rank"].tolist() == list(range(1, 21)) for _, own in found)
 
 
+@pytest.mark.parametrize("recall", [0.5, 0.95])
+def test_the_tree_alone_finds_the_wanted_share(spark, recall):
+    table = spark.read.parquet(data_dir("sf0.1") + "/embeddings.parquet")
+    rows = table.orderBy("vec_id").toPandas()
+    ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_list()).astype(float)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 5 == 0, recall=recall, sample_rows=300).toPandas().groupby("query_id")
+    shares = [len(set(own["vec_id"]) & set(ids[true_neighbours(ids, vectors, np.searchsorted(ids, q), 20)])) / 20 for q, own in found]
+    assert recall - 0.05 <= np.mean(shares) <= recall + 0.15 and all(len(own) == 20 for _, own in found)
+
+
 def test_copies_odd_vectors_and_few_rows(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [(100, [0.5, 0.5]), (101, [0.0, 0.0]), (102, None), (103, [1.0, float("nan")]), (104, [1.0, None])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
