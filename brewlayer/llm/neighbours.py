@@ -175,15 +175,15 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     """query_id, rank, vec_id and score of the ``k`` nearest rows found for each query row.
 
     ``is_query`` is a condition on ``vec_id``.  A query is never its own neighbour.  With
-    fewer than ``k`` other rows all are returned; an empty table gives no rows.  The tree is
-    fitted on up to ``sample_rows`` vectors.
+    fewer than ``k`` other rows all are returned; an empty table gives no rows.  A row that
+    is stored more than once counts once.  The tree is fitted on up to ``sample_rows`` vectors.
     """
     spark = table.sparkSession
     ready_workers(spark)
     usable = stage(usable_vectors(table, key, vector), "vectors")
     # Of equal vectors only the first k + 1 can be among anyone's k nearest, as ties go to smaller ids.
-    nth = F.row_number().over(Window.partitionBy(*TWIN).orderBy("vec_id"))
-    stored = usable.withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
+    nth = F.dense_rank().over(Window.partitionBy(*TWIN).orderBy("vec_id"))
+    stored = usable.withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth").dropDuplicates([*TWIN, "vec_id"])
     stored = stage(stored, "vectors-apart")
     size = stored.agg(F.count(F.lit(1)).alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)).alias("long")).first()
     if not size["n"]:
@@ -239,6 +239,6 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     best = F.row_number().over(Window.partitionBy(*TWIN).orderBy(F.desc("score"), "vec_id"))
     found = found.withColumn("best", best).where(F.col("best") <= k + 1).drop("best")
 
-    answers = queries.select(F.col("vec_id").alias("query_id"), *TWIN).join(found, list(TWIN)).where("query_id != vec_id")
+    answers = queries.select(F.col("vec_id").alias("query_id"), *TWIN).distinct().join(found, list(TWIN)).where("query_id != vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

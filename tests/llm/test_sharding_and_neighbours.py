@@ -58,6 +58,14 @@ def test_the_tree_alone_finds_the_wanted_share(spark, recall):
     assert recall - 0.05 <= np.mean(shares) <= recall + 0.15 and all(len(own) == 20 for _, own in found)
 
 
+def test_a_row_stored_twice_has_as_many_neighbours(spark):
+    rng = np.random.default_rng(7)
+    table = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(50)], "vec_id long, embedding array<double>")
+    found = lambda t: [tuple(r) for r in neighbours.nearest_neighbours(t, F.col("vec_id") < 5, recall=1.0).orderBy("query_id", "rank").collect()]
+    once = found(table)
+    assert len(once) == 100 and found(table.unionByName(table)) == once
+
+
 def test_copies_odd_vectors_and_few_rows(spark):
     rows = [(i, [1.0, 0.0]) for i in range(60)] + [(100, [0.5, 0.5]), (101, [0.0, 0.0]), (102, None), (103, [1.0, float("nan")]), (104, [1.0, None])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
