@@ -103,7 +103,10 @@ def set_identity(docs: DataFrame, width: int, percent: int | None = None) -> Dat
 
 
 def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, part, grams): the n-grams of the documents in ``wanted``, by part of the order."""
+    """(doc_id, part, grams): the n-grams of the documents in ``wanted``, by part of the order.
+
+    A document whose row is stored more than once gives each part once.
+    """
     asked = HashFilter(wanted, F.xxhash64("doc_id"))
 
     def cut(batches):
@@ -119,7 +122,8 @@ def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                                              names=["doc_id", "part", "grams"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("hash", F.xxhash64("doc_id"))
-    return rows.mapInArrow(cut, "doc_id long, part int, grams binary").join(wanted, "doc_id", "left_semi")
+    parts = rows.mapInArrow(cut, "doc_id long, part int, grams binary").join(wanted, "doc_id", "left_semi")
+    return parts.dropDuplicates(["doc_id", "part"])
 
 
 def similar(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:

@@ -40,5 +40,13 @@ def test_groups_of_the_documents_table(spark):
     assert found(similar_text_groups(docs, 3, 90)) == groups_by_brute_force(texts, 3, 90)
 
 
+def test_a_row_stored_twice_links_no_more_than_once(docs_of):
+    words = ["w%d" % i for i in range(100)]  # made-up texts that share half of their n-grams
+    texts = [" ".join(words), " ".join(words[:70] + ["x%d" % i for i in range(30)]), " ".join(words[:98] + ["y", "z"])]
+    docs = docs_of(texts)
+    rows = similar_text_groups(docs.unionByName(docs), 5, 80).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(0, 0), (0, 0), (1, 1), (1, 1), (2, 0), (2, 0)]
+
+
 def test_no_documents_give_no_groups(docs_of):
     assert similar_text_groups(docs_of([])).collect() == []
