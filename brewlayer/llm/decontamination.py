@@ -3,7 +3,8 @@
 A passage is a window of consecutive words.  Fixed masks hash some positions of a window
 and ignore the others, so a window still hits after words were swapped in ignored places.
 The masks are chosen so that every window with the allowed number of substitutions is hit
-by at least one.  Hits are then checked word by word.
+by at least one.  Hits are then checked word by word.  An item shorter than a window is
+one window of its own length, in which no word may be swapped.
 
 All windows of all documents are hashed, but only those that a fixed-size filter of
 benchmark hashes lets through leave their task.
@@ -51,28 +52,37 @@ def masked_windows(words: np.ndarray, ends: np.ndarray, window: int, masks: list
     return rows, starts, hashes
 
 
-def window_hits(table: DataFrame, key: str, window: int, masks: list[np.ndarray], wanted: HashFilter | None = None) -> DataFrame:
-    """(key, at, seed, words): windows by masked hash, those that ``wanted`` lets through.
+def window_hits(table: DataFrame, key: str, window: int, masks: list[np.ndarray], shorter: list[int],
+                wanted: HashFilter | None = None) -> DataFrame:
+    """(key, at, seed, size, words): windows by masked hash, those that ``wanted`` lets through.
 
-    Words are runs of letters, digits and non-ASCII characters, in lower case.
+    Words are runs of letters, digits and non-ASCII characters, in lower case.  Windows of
+    the sizes ``shorter`` are hashed whole, and their ``words`` filled up with zeros.  Without
+    ``wanted`` only those that are a whole text count.
     """
-    names = [key, "at", "seed", "words"]
+    names = [key, "at", "seed", "size", "words"]
+    shapes = [(window, masks), *((size, [np.arange(size)]) for size in shorter)]
 
     def scan(batches):
         for batch in batches:
             ids = batch.column(0)
             for row, words, ends in word_hashes(batch.column(1), letters_only=True):
-                rows, starts, hashes = masked_windows(words, ends, window, masks)
                 offsets = np.concatenate([[0], ends])[:-1]
-                for seeds in hashes:
-                    kept = np.flatnonzero(wanted.passes(seeds)) if wanted else np.arange(len(seeds))
-                    if len(kept):
-                        passages = words[starts[kept][:, None] + np.arange(window)]
-                        yield pa.RecordBatch.from_arrays(
-                            [ids.take(pa.array(row + rows[kept])), pa.array(starts[kept] - offsets[rows[kept]]),
-                             pa.array(seeds[kept].view(np.int64)), pa.array([p.tobytes() for p in passages], pa.binary())], names=names)
-
-    return table.select(F.col(key).cast("long"), F.lower("text")).mapInArrow(scan, f"{key} long, at long, seed long, words binary")
+                for size, own_masks in shapes:
+                    rows, starts, hashes = masked_windows(words, ends, size, own_masks)
+                    whole = (ends - offsets)[rows] == size
+                    for seeds in hashes:
+                        if size < window:
+                            seeds = mix(seeds + np.uint64(size))
+                        kept = np.flatnonzero(wanted.passes(seeds) if wanted else whole | (size == window))
+                        if len(kept):
+                            passages = np.zeros((len(kept), window), dtype=np.uint64)
+                            passages[:, :size] = words[starts[kept][:, None] + np.arange(size)]
+                            yield pa.RecordBatch.from_arrays(
+                                [ids.take(pa.array(row + rows[kept])), pa.array(starts[kept] - offsets[rows[kept]]), pa.array(seeds[kept].view(np.int64)),
+                                 pa.array(np.full(len(kept), size, np.int32)), pa.array([p.tobytes() for p in passages], pa.binary())], names=names)
+
+    return table.select(F.col(key).cast("long"), F.lower("text")).mapInArrow(scan, f"{key} long, at long, seed long, size int, words binary")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, swapped: int = 2) -> DataFrame:
@@ -81,14 +91,16 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     A document is listed if ``window`` words in a row stand in an item with at most
     ``swapped`` of them replaced; once, with the smallest item of its best window.
     ``windows`` counts the places where such a run starts, ``same_words`` is of the best
-    one.  Items and documents with fewer words can't match.  Items may repeat and be null.
+    one.  An item with fewer words matches where all of it stands unchanged.  Items may
+    repeat and be null.
     """
     ready_workers(docs.sparkSession)
     masks = spaced_masks(window, swapped)
     # Equal passages of many items count once, for the smallest item.
-    items = (window_hits(benchmark, "item_id", window, masks).groupBy("seed", "words")
+    items = (window_hits(benchmark, "item_id", window, masks, list(range(1, window))).groupBy("seed", "size", "words")
              .agg(F.min("item_id").alias("item_id")).withColumnRenamed("words", "item_words"))
-    hits = window_hits(docs, "doc_id", window, masks, HashFilter(items, F.col("seed"))).join(items, "seed")
+    shorter = sorted(r["size"] for r in items.where(F.col("size") < window).select("size").distinct().collect())
+    hits = window_hits(docs, "doc_id", window, masks, shorter, HashFilter(items, F.col("seed"))).join(items, ["seed", "size"])
 
     @F.pandas_udf("int")
     def same(left, right):
@@ -97,9 +109,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         if not len(left):
             return pd.Series([], dtype="int32")
         pair = [np.frombuffer(b"".join(side), np.uint64).reshape(-1, window) for side in (left, right)]
-        return pd.Series((pair[0] == pair[1]).sum(axis=1).astype("int32"))
+        return pd.Series(((pair[0] == pair[1]) & (pair[1] != 0)).sum(axis=1).astype("int32"))
 
-    places = (hits.withColumn("same_words", same("words", "item_words")).where(F.col("same_words") >= window - swapped)
+    least = F.when(F.col("size") < window, F.col("size")).otherwise(window - swapped)
+    places = (hits.withColumn("same_words", same("words", "item_words")).where(F.col("same_words") >= least)
               .groupBy("doc_id", "at").agg(F.max(F.struct("same_words", (-F.col("item_id")).alias("item"))).alias("best")))
     best = F.max(F.struct("best.same_words", "best.item", (-F.col("at")).alias("at")))
     return (places.groupBy("doc_id").agg(best.alias("best"), F.count(F.lit(1)).alias("windows"))
