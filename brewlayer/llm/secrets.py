@@ -1,6 +1,7 @@
 """Finds credentials in texts; a random forest removes what only looks like one.
 
-Any long run of key characters is a candidate.  The forest judges it by its length, by
+Any long run of key characters is a candidate, and so is any value that is assigned to a
+credential's name, however short and whatever its characters.  The forest judges it by its length, by
 how often its characters change kind, by how much of it common words of the corpus cover,
 by path signs and by the words before it.  It learns from labelled findings: known key
 formats and values assigned to a credential's name are right, plain words and parts of
@@ -27,6 +28,10 @@ CANDIDATE = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_\-]{%d,}={0,2}(?!\w)" % SHORTES
 KEY_FORMAT = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|glpat-[\w-]{20}|sk_live_[A-Za-z0-9]{24,}")
 CREDENTIAL = re.compile(r"passw|pwd|secret|token|api.?key|access.?key|auth|bearer|credential", re.I)
 ASSIGNED = re.compile(r"(passw\w*|pwd|secret|token|\w*key|auth\w*|bearer|credential\w*)\W{0,2}\s?[=:]\s?\W{0,2}$", re.I)
+# A value, in quotes or up to the next space, that is given to a credential's name.
+GIVING = re.compile(r"[=:]+>?")
+NAME = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|secret|private|auth)[_\- ]?key|credential)[\"']?\s{0,3}$", re.I)
+GIVEN = re.compile(r"""\s{0,3}(?:"([^"\r\n]{1,200})"|'([^'\r\n]{1,200})'|([^\s"'<>,;]+))""")
 PATH = re.compile(r"://|www\.|/\w+/|\.\w{2,4}$")
 KINDS = str.maketrans({c: k for k, group in (("a", "abcdefghijklmnopqrstuvwxyz"), ("A", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("0", "0123456789"))
                        for c in group})
@@ -40,21 +45,44 @@ class Finding:
     before: str  # text in front of the value
 
 
+def candidate_spans(text: str):
+    """Where candidate values stand, in order and apart; a given value counts whole."""
+    given = []
+    for sign in GIVING.finditer(text):
+        match = NAME.search(text[max(sign.start() - 24, 0) : sign.start()]) and GIVEN.match(text, sign.end())
+        if not match or given and sign.start() < given[-1][1]:
+            continue
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = start + len(text[start:end].rstrip(".)]}"))
+        if start < end:
+            given.append((start, end))
+    at = 0
+    for match in CANDIDATE.finditer(text):
+        while at < len(given) and given[at][0] <= match.start():
+            yield given[at]
+            at += 1
+        inside = at and match.start() < given[at - 1][1]
+        if not inside and not (at < len(given) and given[at][0] < match.end()):
+            yield match.span()
+    yield from given[at:]
+
+
 def candidates(text: str | None):
     """Candidate values of a whole text, in order."""
-    if text and len(text) >= SHORTEST:
-        for match in CANDIDATE.finditer(text):
-            start, end = match.span()
-            # A word holds at most what surrounds the value within 100 characters.
-            left = re.split(r"\s", text[max(start - 100, 0) : start])[-1]
-            right = re.split(r"\s", text[end : end + 100], maxsplit=1)[0]
-            yield Finding(start, match[0], left + match[0] + right, text[max(start - 40, 0) : start])
+    for start, end in candidate_spans(text or ""):
+        # A word holds at most what surrounds the value within 100 characters.
+        left = re.split(r"\s", text[max(start - 100, 0) : start])[-1]
+        right = re.split(r"\s", text[end : end + 100], maxsplit=1)[0]
+        yield Finding(start, text[start:end], left + text[start:end] + right, text[max(start - 40, 0) : start])
 
 
 def label(finding: Finding) -> int:
     """1 for a credential, 0 for a false positive, -1 where it isn't known."""
     if KEY_FORMAT.fullmatch(finding.value):
         return 1
+    if len(finding.value) < SHORTEST and (finding.value.isdigit() or finding.value.isalpha()) and finding.before[-1:] not in ("'", '"'):
+        return 0  # as in "token: 12" or "the secret: patience"
     if ASSIGNED.search(finding.before):
         return 1 if re.search(r"\d", finding.value) else -1
     plain = finding.value.isalpha() and (finding.value[1:].islower() or finding.value.isupper())
