@@ -165,17 +165,14 @@ class SecretScanner:
 
 
 def common_words(docs: DataFrame, most: int = 5000) -> frozenset:
-    """The most frequent words of three to eight letters in all documents.
-
-    Words are counted per batch first; those seen only once in a batch aren't common.
-    """
+    """The most frequent words of three to eight letters in all documents."""
 
     def count(batches):
         for batch in batches:
             words = Counter()
             for text in batch["text"].dropna():
                 words.update(w for w in text.split() if 2 < len(w) < 9)
-            kept = [(w.lower(), n) for w, n in words.items() if n > 1 and w.isalpha()]
+            kept = [(w.lower(), n) for w, n in words.items() if w.isalpha()]
             yield pd.DataFrame(kept, columns=["word", "n"])
 
     counted = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
