@@ -37,6 +37,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders directly under ``root`` whose Spark job has finished, by name."""
+    _, path, fs = _hadoop_fs(spark, root)
+    found = [st.getPath().toString() for st in fs.listStatus(path) if st.isDirectory()] if fs.exists(path) else []
+    return sorted(p for p in found if is_committed(spark, p))
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """One row per object directly under ``root``.
 

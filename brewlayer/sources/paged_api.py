@@ -1,9 +1,10 @@
 """Reading a paged JSON API in parallel: the ``paged_json`` Python data source.
 
 The API answers ``page=1, 2, ...`` with JSON arrays of records and an empty array
-past the end.  The source finds the last page (from the ``pages`` option, or by
-probing: doubling, then bisection), splits the pages into contiguous ranges and
-fetches each range in its own task.  Every page must answer 200 with an array of
+past the end; what it answers after the first empty page doesn't matter.  The source
+finds the last page (from the ``pages`` option, or by probing: doubling, then bisection
+between a page with records and the first that is empty or fails), splits the pages into
+contiguous ranges and fetches each range in its own task.  Every page must answer 200 with an array of
 objects; an error status, a bad body or an empty page inside the range fails the
 task naming the page, and Spark's task retries repeat the fetch.  Records come out
 as (page, position, 16 fields as text), numbers keeping their literal spelling, or with
@@ -43,14 +44,19 @@ class PageError(RuntimeError):
 
 
 def http_fetch(url: str, timeout: float):
-    """GET ``url``; (status, body text).  Error statuses are returned, not raised."""
+    """GET ``url``; (status, body text).  Error statuses are returned, not raised.
+
+    A request that gets no answer raises PageError, but for a missing file, which counts as 404.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.status if hasattr(resp, "status") and resp.status else 200, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace")
-    except urllib.error.URLError:
-        return 404, None
+    except urllib.error.URLError as err:
+        if isinstance(err.reason, FileNotFoundError) or "No such file" in str(err.reason):
+            return 404, None
+        raise PageError(f"{url}: no answer: {err.reason}") from err
 
 
 def page_url(url: str, page: int, page_param: str = "page") -> str:
@@ -87,20 +93,30 @@ class _Pages:
 
 
 def last_page(pages: _Pages, first: int) -> int:
-    """Last non-empty page, found by doubling then bisection (first - 1 if none)."""
-    if not pages.get(first):
-        return first - 1
-    low, step = first, 1
-    while pages.get(first + step):
-        low, step = first + step, step * 2
-    high = first + step
+    """Last page before the first empty one, found by doubling then bisection (first - 1 if none).
+
+    A page far ahead may lie past the end and answer with an error: then the search goes on
+    before it.  The end counts only where the page after it really is empty; an error there
+    is raised.
+    """
+    low, step = first - 1, 1
+    while True:
+        try:
+            if not pages.get(low + step):
+                break
+        except PageError:
+            break
+        low, step = low + step, step * 2
+    high = low + step
     while high - low > 1:
         mid = (low + high) // 2
-        if pages.get(mid):
-            low = mid
-        else:
-            high = mid
-    return low
+        try:
+            found = bool(pages.get(mid))
+        except PageError:
+            found = False
+        low, high = (mid, high) if found else (low, mid)
+    # A page that failed once may answer now; then the end lies further on.
+    return last_page(pages, high + 1) if pages.get(high) else low
 
 
 class PageRange(InputPartition):

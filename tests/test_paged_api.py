@@ -6,7 +6,7 @@ import os
 import pytest
 
 from brewlayer.sources.listing import list_objects, latest_snapshot_key
-from brewlayer.sources.paged_api import ingest, read_paged_json
+from brewlayer.sources.paged_api import PageError, http_fetch, ingest, last_page, read_paged_json
 from brewlayer.sources.snapshots import read_snapshot
 
 
@@ -43,6 +43,43 @@ def test_many_pages_are_found_by_probing(spark, tmp_path):
     assert df.where("page = 37 AND position = 2").collect()[0]["id"] == "id-110"
 
 
+class MadeUpPages:
+    """Answers of an invented API: records up to ``last``, one empty page, then errors."""
+
+    def __init__(self, last, broken=()):
+        self.last, self.broken, self.asked = last, broken, []
+
+    def get(self, page):
+        self.asked.append(page)
+        if page > self.last + 1 or page in self.broken:
+            raise PageError(f"page {page}: status 500")
+        return ["record"] if page <= self.last else []
+
+
+@pytest.mark.parametrize("last", [0, 1, 2, 3, 4, 7, 8, 9, 100, 1000])
+def test_the_end_is_found_though_later_pages_fail(last):
+    pages = MadeUpPages(last)
+    assert last_page(pages, 1) == last and len(pages.asked) < 25
+
+
+def test_a_request_without_an_answer_is_not_a_missing_page():
+    with pytest.raises(PageError, match="no answer"):
+        http_fetch("http://127.0.0.1:9/closed-port", 1.0)
+
+
+def test_an_error_in_place_of_the_empty_page_fails():
+    with pytest.raises(PageError, match="page 6"):
+        last_page(MadeUpPages(5, broken=(6,)), 1)
+
+
+def test_pages_after_the_first_empty_one_may_be_missing(spark, tmp_path):
+    folder = str(tmp_path / "api")
+    url = write_pages(folder, [2, 2, 1, 0])
+    for page in range(5, 11):
+        os.remove(os.path.join(folder, f"page-{page}.json"))
+    assert read_paged_json(spark, url).count() == 5
+
+
 def test_a_missing_page_fails_the_read_naming_it(spark, tmp_path):
     folder = str(tmp_path / "api")
     url = write_pages(folder, [2, 2, 2, 0])
