@@ -19,6 +19,16 @@ def count_by(df: DataFrame, keys: Sequence[str], of: str | None = None, alias: s
     return df.groupBy(*keys).agg(counted.alias(alias))
 
 
+def with_subtotals(counts: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """``sums`` for every combination of kept and totalled ``keys``, the grand total included.
+
+    A totalled key is null and its ``<key>_is_total`` true, so a total differs from a group
+    of nulls.  Give it one row per group: rows are repeated for every combination.
+    """
+    cube = counts.cube(*keys).agg(*[F.grouping(k).cast("boolean").alias(f"{k}_is_total") for k in keys], *[F.sum(s).alias(s) for s in sums])
+    return cube.select(*keys, *[f"{k}_is_total" for k in keys], *sums)
+
+
 def _order(by: str, tie_break: Sequence[str]) -> list[Column]:
     return [F.col(by).desc()] + [F.col(c).asc_nulls_last() for c in tie_break]
 

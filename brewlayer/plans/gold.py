@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import within
 from ..functions.text import PROFILE_PLACE, clean_text
-from ..operators.aggregates import count_by, top_k, top_k_per_group
+from ..operators.aggregates import count_by, top_k, top_k_per_group, with_subtotals
 from ..operators.cleaning import flag_is_true, where_flag
+from ..operators.geo import nearest_on_sphere
 from ..operators.quality import state_collisions, validate_silver
+from ..operators.spelling import likely_misspellings
 from ..schemas import BREWERY_TYPES, TYPE_COUNTRY_SCHEMA
 from ..session import work_dir
 from ..sources.parquet import read_report, write_report
@@ -101,6 +103,34 @@ def coordinate_coverage_by_country(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("share_mapped", F.col("n_mapped") / F.col("n_rows"))
 
 
+def counts_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """All and active breweries by type, country and state, with every subtotal and the grand total."""
+    silver = common.latest_silver(spark, root)
+    keys = ["brewery_type", "country", "state"]
+    counts = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_breweries"), F.count_if(flag_is_true(silver, "active_status")).alias("n_active"))
+    return with_subtotals(counts, keys, ["n_breweries", "n_active"]).withColumnRenamed("brewery_type_is_total", "type_is_total")
+
+
+def nearest_breweries(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other active breweries of every active brewery on the map."""
+    return nearest_on_sphere(where_flag(common.latest_silver(spark, root), "active_status"), k)
+
+
+def misspelt_places(spark: SparkSession, root: str) -> DataFrame:
+    """City and state spellings that are one edit away from a more frequent one of the same place.
+
+    States are compared within a country, cities within a country and state.  Places that
+    differ only by a letter are listed too.
+    """
+    silver = common.latest_silver(spark, root).withColumn("city", F.when(F.col("city") != "", F.col("city")))
+    cities = count_by(silver, ["country", "state", "city"], alias="n")
+    states = cities.groupBy("country", "state").agg(F.sum("n").alias("n"))
+    columns = ["level", "country", "state", "spelling", "suggestion", "n_breweries", "n_suggestion"]
+    found = likely_misspellings(cities, ["country", "state"], "city").withColumn("level", F.lit("city"))
+    return found.select(*columns).unionByName(
+        likely_misspellings(states, ["country"], "state").withColumns({"level": F.lit("state"), "state": F.lit(None).cast("string")}).select(*columns))
+
+
 def state_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """State names used by more than one country (merged by the state ranking)."""
     return state_collisions(common.latest_silver(spark, root))
@@ -224,3 +254,29 @@ SELECT state, CAST(n AS DOUBLE) AS approx_rows FROM (
   SELECT {sql.place('state')} AS state, count(*) AS n, sum(count(*)) OVER () AS total FROM brewery_records GROUP BY 1)
 WHERE n >= 0.01 * total
 """
+
+COUNTS_WITH_SUBTOTALS_SQL = f"""
+SELECT brewery_type, country, state, grouping(brewery_type) = 1 AS type_is_total, grouping(country) = 1 AS country_is_total,
+  grouping(state) = 1 AS state_is_total, count(*) AS n_breweries, count(*) FILTER (WHERE active_status = 'true') AS n_active
+FROM {_SILVER} GROUP BY CUBE (brewery_type, country, state) HAVING count(*) > 0
+"""
+
+# Every pair is compared: for small tables only.
+NEAREST_BREWERIES_SQL = f"""
+WITH b AS (SELECT id, latitude AS lat, longitude AS lon FROM {_SILVER}
+  WHERE active_status = 'true' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (SELECT a.id, b.id AS neighbour_id, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.lat - b.lat) / 2), 2)
+  + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))) AS distance_km FROM b a JOIN b ON a.id <> b.id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_km, neighbour_id) AS INTEGER) AS rank, neighbour_id, distance_km
+FROM pairs QUALIFY rank <= 5
+"""
+
+MISSPELT_PLACES_SQL = f"""
+WITH silver AS (SELECT country, state, NULLIF(city, '') AS city FROM {_SILVER}),
+counts AS (SELECT 'city' AS level, country, state, city AS spelling, count(*) AS n FROM silver WHERE city IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'state', country, NULL, state, count(*) FROM silver WHERE state IS NOT NULL GROUP BY ALL)
+SELECT a.level, a.country, a.state, a.spelling, b.spelling AS suggestion, a.n AS n_breweries, b.n AS n_suggestion
+FROM counts a JOIN counts b ON a.level = b.level AND a.country IS NOT DISTINCT FROM b.country AND a.state IS NOT DISTINCT FROM b.state
+  AND a.n < b.n AND damerau_levenshtein(a.spelling, b.spelling) = 1
+QUALIFY row_number() OVER (PARTITION BY a.level, a.country, a.state, a.spelling ORDER BY b.n DESC, b.spelling) = 1
+"""

@@ -12,8 +12,8 @@ from ..operators.aggregates import count_by
 from ..operators.cleaning import clean_records, flag_is_true
 from ..operators.dedup import asc_nulls_last, keep_first
 from ..operators.history import (
-    bounded_broadcast, brewery_moves, build_history, clean_per_snapshot, cohort_survival, lifetimes, merge_into_history,
-    openings_and_closures, snapshot_diff, timed_snapshots, type_transitions,
+    bounded_broadcast, brewery_moves, build_history, clean_per_snapshot, cohort_survival, distinct_ids_by_period, group_jumps, lifetimes, merge_into_history,
+    openings_and_closures, snapshot_diff, summarise_ids, timed_snapshots, type_transitions,
 )
 from ..operators.quality import duplicate_ids, null_profile
 from ..schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, silver_with_key
@@ -123,6 +123,20 @@ def brewery_survival(spark: SparkSession, root: str) -> DataFrame:
     return cohort_survival(common.records(spark, root))
 
 
+def row_count_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots in which the breweries of a country and state suddenly became fewer or more."""
+    silver = clean_per_snapshot(listed_records(spark, root))
+    named = silver.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in SILVER_PARTITIONS})
+    return group_jumps(count_by(named, ["snapshot_key", *SILVER_PARTITIONS], alias="n_rows"), list(SILVER_PARTITIONS))
+
+
+def distinct_breweries_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """How many different breweries were listed in any period, from one stored summary per snapshot."""
+    path = work_dir(spark, "listed_ids")
+    write_partitioned(summarise_ids(common.records(spark, root)), path, ["snapshot_key"])
+    return distinct_ids_by_period(spark.read.schema("ids binary, snapshot_key string").parquet(path))
+
+
 def duplicate_ids_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Ids listed more than once in a snapshot, and how many distinct versions they have."""
     return duplicate_ids(common.records(spark, root))
@@ -299,3 +313,25 @@ TYPE_TRANSITIONS_SQL = f"""
 SELECT snapshot_key, prev_type AS from_type, brewery_type AS to_type, count(*) AS n_ids
 FROM {_CONSECUTIVE} WHERE prev_idx = idx - 1 AND brewery_type IS DISTINCT FROM prev_type GROUP BY 1, 2, 3
 """
+
+ROW_COUNT_JUMPS_SQL = f"""
+WITH s AS (SELECT snapshot_key AS key, NULLIF(country, '') AS country, NULLIF(state, '') AS state FROM {_PER_SNAPSHOT}
+  WHERE {sql.name_time('snapshot_key')} IS NOT NULL),
+snaps AS (SELECT key, row_number() OVER (ORDER BY {sql.name_time('key')}, key) AS idx FROM (SELECT DISTINCT key FROM s)),
+grid AS (SELECT g.country, g.state, n.key, n.idx, (SELECT count(*) FROM s WHERE s.key = n.key AND s.country IS NOT DISTINCT FROM g.country
+  AND s.state IS NOT DISTINCT FROM g.state) AS n_rows FROM (SELECT DISTINCT country, state FROM s) g, snaps n),
+steps AS (SELECT *, lag(n_rows) OVER (PARTITION BY country, state ORDER BY idx) AS n_before FROM grid),
+ratios AS (SELECT *, (n_rows + 10) / (n_before + 10) AS ratio FROM steps WHERE n_before IS NOT NULL),
+typical AS (SELECT *, median(ratio) OVER (PARTITION BY country, state) AS typical_ratio FROM ratios)
+SELECT key AS snapshot_key, country, state, n_before, n_rows, ratio, typical_ratio,
+  greatest(ratio, typical_ratio) - 1.2 * least(ratio, typical_ratio) > 1e-9 AS is_jump FROM typical
+"""
+
+# Exact counts, which the estimates come close to.
+DISTINCT_BREWERIES_BY_PERIOD_SQL = f"""
+WITH snaps AS (SELECT key, row_number() OVER (ORDER BY t, key) AS idx FROM (SELECT key, {sql.name_time('key')} AS t
+  FROM (SELECT DISTINCT snapshot_key AS key FROM brewery_records WHERE id IS NOT NULL)) WHERE t IS NOT NULL),
+ids AS (SELECT DISTINCT idx, id FROM brewery_records JOIN snaps ON key = snapshot_key WHERE id IS NOT NULL)
+SELECT a.key AS from_key, b.key AS to_key, (SELECT count(DISTINCT id) FROM ids WHERE idx BETWEEN a.idx AND b.idx) AS n_ids
+FROM snaps a JOIN snaps b ON a.idx <= b.idx
+"""

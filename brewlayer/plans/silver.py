@@ -3,7 +3,7 @@ cleaning steps as stand-alone queries over that snapshot."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal
@@ -15,6 +15,7 @@ from ..operators.cleaning import (
 )
 from ..operators.clusters import near_duplicate_ids
 from ..operators.dedup import asc_nulls_last, keep_first
+from ..operators.joins import join_valid_at
 from ..operators.quality import invalid_coordinates as invalid_coordinate_rows
 from ..operators.quality import integrity_problems, quarantine, type_spelling_variants as spelling_variants
 from ..schemas import BREWERY_TYPES, RAW_FIELDS, REQUIRED_FIELDS, SILVER_PARTITIONS, SILVER_SOURCE_FIELDS
@@ -101,6 +102,58 @@ FROM n LEFT JOIN p ON true
 """
 
 
+def silver_live_during_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch run, the silver table that was live when it started, and how many replaced it meanwhile.
+
+    A rebuild that succeeded replaces the table when it finishes; of those finishing at once,
+    the one with the greatest id counts.  Rebuilds are few: they are numbered in one task.
+    """
+    rebuilds = read_table(spark, root, "silver_runs").where("status = 'succeeded' AND finished_at IS NOT NULL")
+    order = Window.orderBy("finished_at", "attempt_id")
+    published = rebuilds.select("attempt_id", "snapshot_key", F.col("finished_at").alias("published_at"),
+                                F.lead("finished_at").over(order).alias("replaced_at"), F.row_number().over(order).alias("number"))
+    runs = common.page_log(spark, root).groupBy("run_id").agg(F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"))
+    at_start = join_valid_at(runs, "started_at", published, "published_at", "replaced_at").withColumnRenamed("number", "first").drop("replaced_at")
+    at_end = join_valid_at(at_start, "ended_at", published.select(F.col("published_at").alias("since"), "replaced_at", "number"), "since", "replaced_at")
+    n_replaced = F.coalesce("number", F.lit(0)) - F.coalesce("first", F.lit(0))
+    return at_end.select("run_id", "started_at", "ended_at", "attempt_id", "snapshot_key", "published_at", n_replaced.cast("bigint").alias("n_replaced"))
+
+
+SILVER_LIVE_DURING_FETCH_SQL = """
+WITH runs AS (SELECT run_id, min(requested_at) AS started_at, max(requested_at) AS ended_at FROM api_pages GROUP BY 1),
+p AS (SELECT attempt_id, snapshot_key, finished_at AS published_at FROM silver_runs WHERE status = 'succeeded' AND finished_at IS NOT NULL)
+SELECT run_id, started_at, ended_at, live.attempt_id, live.snapshot_key, live.published_at,
+  (SELECT count(*) FROM p WHERE published_at > started_at AND published_at <= ended_at) AS n_replaced
+FROM runs LEFT JOIN LATERAL (SELECT * FROM p WHERE published_at <= started_at ORDER BY published_at DESC, attempt_id DESC LIMIT 1) live ON true
+"""
+
+
+def silver_rebuild_times(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, failures and durations of silver rebuilds by the UTC month in which they started."""
+    took = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000
+    runs = read_table(spark, root, "silver_runs").select(
+        F.trunc(F.to_date(F.to_utc_timestamp("started_at", F.current_timezone())), "month").alias("month"), "status",
+        F.when((F.col("status") == "succeeded") & (took >= 0), took).alias("seconds"))
+    months = runs.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_attempts"), F.count_if(F.col("status") == "succeeded").alias("n_succeeded"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"), F.median("seconds").alias("median_seconds"),
+        F.percentile("seconds", 0.95).alias("p95_seconds"), F.max("seconds").alias("max_seconds"))
+    ended = F.col("n_succeeded") + F.col("n_failed")
+    return months.select("month", "n_attempts", "n_succeeded", "n_failed", (F.col("n_attempts") - ended).alias("n_unfinished"),
+                         F.when(ended > 0, F.col("n_failed") / ended).alias("failed_share"), "median_seconds", "p95_seconds", "max_seconds")
+
+
+SILVER_REBUILD_TIMES_SQL = """
+WITH r AS (SELECT *, CASE WHEN status = 'succeeded' AND finished_at >= started_at
+  THEN (epoch_us(finished_at) - epoch_us(started_at)) / 1000000 END AS seconds FROM silver_runs)
+SELECT CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS n_attempts, count(*) FILTER (WHERE status = 'succeeded') AS n_succeeded,
+  count(*) FILTER (WHERE status = 'failed') AS n_failed, count(*) FILTER (WHERE status NOT IN ('succeeded', 'failed')) AS n_unfinished,
+  count(*) FILTER (WHERE status = 'failed') / NULLIF(count(*) FILTER (WHERE status IN ('succeeded', 'failed')), 0) AS failed_share,
+  quantile_cont(seconds, 0.5) AS median_seconds, quantile_cont(seconds, 0.95) AS p95_seconds, max(seconds) AS max_seconds
+FROM r GROUP BY 1
+"""
+
+
 def dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
     """One whole raw copy per id of the newest snapshot (null ids: one row).
 

@@ -55,6 +55,11 @@ CASES = {
     "brewery_moves": (history.brewery_moves_between_snapshots, history.BREWERY_MOVES_SQL),
     "brewery_survival": (history.brewery_survival, history.BREWERY_SURVIVAL_SQL),
     "silver_freshness": (silver.silver_freshness, silver.SILVER_FRESHNESS_SQL),
+    "counts_with_subtotals": (gold.counts_with_subtotals, gold.COUNTS_WITH_SUBTOTALS_SQL),
+    "misspelt_places": (gold.misspelt_places, gold.MISSPELT_PLACES_SQL),
+    "row_count_jumps": (history.row_count_jumps, history.ROW_COUNT_JUMPS_SQL),
+    "silver_live_during_fetch": (silver.silver_live_during_fetch, silver.SILVER_LIVE_DURING_FETCH_SQL),
+    "silver_rebuild_times": (silver.silver_rebuild_times, silver.SILVER_REBUILD_TIMES_SQL),
     "type_transitions": (history.brewery_type_transitions, history.TYPE_TRANSITIONS_SQL),
 }
 
