@@ -15,6 +15,7 @@ from ..operators.history import (
     bounded_broadcast, brewery_moves, build_history, clean_per_snapshot, cohort_survival, distinct_ids_by_period, group_jumps, lifetimes, merge_into_history,
     openings_and_closures, snapshot_diff, summarise_ids, timed_snapshots, type_transitions,
 )
+from ..operators.linkage import reissued_ids
 from ..operators.quality import duplicate_ids, null_profile
 from ..schemas import RAW_FIELDS, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, silver_with_key
 from ..session import work_dir
@@ -137,6 +138,11 @@ def distinct_breweries_by_period(spark: SparkSession, root: str) -> DataFrame:
     return distinct_ids_by_period(spark.read.schema("ids binary, snapshot_key string").parquet(path))
 
 
+def reissued_brewery_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries that stayed in the directory from one snapshot to the next but got a new id."""
+    return reissued_ids(common.records(spark, root))
+
+
 def duplicate_ids_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Ids listed more than once in a snapshot, and how many distinct versions they have."""
     return duplicate_ids(common.records(spark, root))
