@@ -21,9 +21,9 @@ def with_new_ids(records, changed=None):
     moved = F.col("known") & (F.col("snapshot_key") == keys[1]) & (F.pmod(F.xxhash64("id"), F.lit(20)) == 3)
     out = records.join(common, "id", "left").withColumn("moved", F.coalesce(moved, F.lit(False)))
     if changed:
-        out = out.withColumn(changed, F.when("moved", F.concat(F.lit("new "), F.md5("id"))).otherwise(F.col(changed)))
+        out = out.withColumn(changed, F.when(F.col("moved"), F.concat(F.lit("new "), F.md5("id"))).otherwise(F.col(changed)))
     n = out.where("moved").select("id").distinct().count()
-    return out.withColumn("id", F.when("moved", F.concat(F.lit("new-"), "id")).otherwise(F.col("id"))).drop("moved", "known"), n, keys[1]
+    return out.withColumn("id", F.when(F.col("moved"), F.concat(F.lit("new-"), "id")).otherwise(F.col("id"))).drop("moved", "known"), n, keys[1]
 
 
 @pytest.mark.parametrize("changed", [None, "name", "phone"])
