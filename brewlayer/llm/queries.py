@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, decontamination, jaccard_join, neighbours, packing, quality, secrets, sharding, token_counts, urls
+from . import alignment, bpe, decontamination, hard_negatives, jaccard_join, kneser_ney, neighbours, packing, quality, secrets, sharding, token_counts, urls
 
 
 def vocabulary(name: str) -> str:
@@ -64,3 +64,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def packed_token_rows(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed rows of 2048 token ids."""
     return packing.pack_documents(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in all documents."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of all documents, by a model of four fifths of them."""
+    return kneser_ney.held_out_scores(read_table(spark, root, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings that lie close below the nearest of the same label, for every fiftieth one."""
+    return hard_negatives.hard_negatives(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
