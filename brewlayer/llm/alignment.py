@@ -26,9 +26,12 @@ from .bpe import byte_letters
 from .memo import Shared
 from .workers import ready_workers
 
-BLOCK = 8_000_000  # characters of texts that are aligned together, unless one is longer
+BLOCK = 3_000_000  # characters of texts that are aligned together, unless one is longer
+AT_ONCE = 1000  # pieces that are tokenized as one text
 pieces_of = re.compile(r"(?<=[^ ]) (?=\S)").split
 MARK = "▁"  # stands for a space in pieces of the second tokenizer
+BLANK = r"[\pZ\x09-\x0d\x1c-\x1f\x{85}]"
+ODD = f"^{BLANK}|{BLANK}$|{MARK}"  # pieces that are tokenized alone, as white space may join with what follows
 
 
 class ByteTokens:
@@ -43,8 +46,8 @@ class ByteTokens:
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.bytes = pa.array([bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names], pa.large_binary())
 
-    def ids(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
 
 
 class PieceTokens:
@@ -60,55 +63,71 @@ class PieceTokens:
         self.bytes = pa.array([bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace(MARK, " ").encode() for i, n in enumerate(names)],
                               pa.large_binary())
 
-    def ids(self, pieces: list[str]) -> list[list[int]]:
-        return self.model.encode(pieces, num_threads=1)
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
 
-def token_table(tokens, pieces: list[str], wanted: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-    """piece, id and end (in bytes, within the piece) of every token, and which pieces it spells right."""
-    lists = pa.array(tokens.ids(pieces), pa.large_list(pa.int32()))
-    ids, piece = pc.list_flatten(lists), pc.list_parent_indices(lists)
+def token_table(tokens, pieces: pa.Array, at_once: int) -> tuple[pa.Table, np.ndarray]:
+    """piece, end (in bytes, within the piece) and id of every token, and which pieces the tokens spell right.
+
+    So many pieces are tokenized ``at_once``, as a text with spaces between them.
+    """
+    empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    spaced = pc.binary_join_element_wise(empty, pieces.cast(pa.large_string()), space)
+    borders = np.concatenate([[0], np.cumsum(pc.binary_length(spaced).to_numpy())])
+    offsets = np.minimum(np.arange(0, len(pieces) + at_once, at_once), len(pieces)).astype(np.int32)
+    lists = pa.array(tokens.ids(pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), " ").to_pylist()), pa.large_list(pa.int32()))
+    ids, text = pc.list_flatten(lists), pc.list_parent_indices(lists)
     spelt = tokens.bytes.take(ids)
-    sizes = pc.binary_length(spelt)
-    ends = np.concatenate([[0], pc.cumulative_sum(sizes).to_numpy()]).astype(np.int64)
-    borders = ends[lists.offsets.to_numpy()]  # where each piece begins and the last one ends
-    data = np.frombuffer(spelt.buffers()[2] or b"", np.uint8)[: ends[-1]]
-    right = np.diff(borders) == np.diff(np.concatenate([[0], np.cumsum([len(p.encode()) + 1 for p in pieces])]))
-    if not (right.all() and np.array_equal(data, wanted)):
-        raw = data.tobytes()
-        right = np.array([raw[a:b] == b" " + p.encode() for a, b, p in zip(borders, borders[1:], pieces)], dtype=bool)
-    within = ends[1:] - borders[piece.to_numpy()]
-    return pa.table({"piece": piece, "id": ids, "end": within}), right
-
-
-def align_pieces(a, b, pieces: list[str]) -> pa.Table:
-    """Per piece: right, n_a, n_b, n_groups, ``groups`` as text and the overlapping pairs as a * size of b + b."""
-    wanted = np.frombuffer("".join(" " + p for p in pieces).encode(), np.uint8)
-    (left, right_a), (other, right_b) = token_table(a, pieces, wanted), token_table(b, pieces, wanted)
+    ends = np.concatenate([[0], pc.cumulative_sum(pc.binary_length(spelt)).to_numpy()]).astype(np.int64)
+    said, wanted = (memoryview(x.buffers()[2] or b"")[:size] for x, size in ((spelt, ends[-1]), (spaced, borders[-1])))
+    if said == wanted:
+        piece, right = np.searchsorted(borders[1:], ends[1:]), np.ones(len(pieces), dtype=bool)
+        return pa.table({"piece": piece, "end": ends[1:] - borders[piece], "id": ids}), right
+    if at_once > 1:  # find the piece that is spelt in another way
+        return token_table(tokens, pieces, 1)
+    starts, piece = ends[lists.offsets.to_numpy()], text.to_numpy()
+    right = np.array([said[a:b] == wanted[c:d] for a, b, c, d in zip(starts, starts[1:], borders, borders[1:])], dtype=bool)
+    return pa.table({"piece": piece, "end": ends[1:] - starts[piece], "id": ids}).filter(pa.array(right[piece])), right
+
+
+def align_run(a, b, pieces: pa.Array, at_once: int) -> pa.Table:
+    """Per piece: right, n_a, n_b, n_groups, ``groups`` as text and ``links``, each as a's id * size of b + b's id."""
+    (left, right_a), (other, right_b) = token_table(a, pieces, at_once), token_table(b, pieces, at_once)
     right = right_a & right_b
-    left, other = (t.filter(pa.array(right[t["piece"].to_numpy()])) for t in (left, other))
+    if not right.all():
+        left, other = (t.filter(pa.array(right[t["piece"].to_numpy()])) for t in (left, other))
     common = left.select(["piece", "end"]).join(other.select(["piece", "end"]), ["piece", "end"], join_type="inner")
 
     # Pieces lie behind one another, so one number is enough for a place in all of them.
-    wide = np.int64(max([len(p.encode()) + 2 for p in pieces], default=1))
-    place = lambda t: t["piece"].to_numpy().astype(np.int64) * wide + t["end"].to_numpy()
+    borders = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy() + np.int64(1))])
+    place = lambda t: borders[t["piece"].to_numpy()] + t["end"].to_numpy()
     at_a, at_b, cuts = place(left), place(other), np.sort(place(common))
-    count = lambda at: np.bincount(at // wide, minlength=len(pieces))
+    upto = lambda at: np.searchsorted(at, borders, side="right").astype(np.int32)  # places before each piece
 
     def grouped(table, at):
         """The ids of each group as text, parted by commas."""
-        offsets = np.concatenate([[0], np.searchsorted(at, cuts, side="right")])
-        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, pc.cast(table["id"], pa.string()).combine_chunks()).cast(pa.list_(pa.string())), ",")
+        offsets = np.concatenate([[0], np.searchsorted(at, cuts, side="right")]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pc.cast(table["id"], pa.string()).combine_chunks()), ",")
 
     groups = pc.binary_join_element_wise(grouped(left, at_a), grouped(other, at_b), "|")
-    in_piece = np.concatenate([[0], np.cumsum(count(cuts))])
     # Between two neighbouring ends of any kind lie one token of each: a link.
-    ends = np.union1d(at_a, at_b)
+    ends = np.sort(np.concatenate([at_a, at_b]), kind="stable")
+    ends = ends[np.diff(ends, prepend=-1) > 0]
     links = left["id"].to_numpy()[np.searchsorted(at_a, ends)].astype(np.int64) * len(b.bytes) + other["id"].to_numpy()[np.searchsorted(at_b, ends)]
     return pa.table({
-        "right": pa.array(right), "n_a": count(at_a), "n_b": count(at_b), "n_groups": count(cuts),
-        "groups": pc.binary_join(pa.ListArray.from_arrays(pa.array(in_piece, pa.int32()), groups), ";"),
-        "links": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count(ends))]), pa.int32()), pa.array(links))})
+        "right": pa.array(right), "n_a": np.diff(upto(at_a)), "n_b": np.diff(upto(at_b)), "n_groups": np.diff(upto(cuts)),
+        "groups": pc.binary_join(pa.ListArray.from_arrays(upto(cuts), groups), ";"), "links": pa.ListArray.from_arrays(upto(ends), pa.array(links))})
+
+
+def align_pieces(a, b, pieces: pa.Array) -> pa.Table:
+    """``align_run`` of distinct pieces, most of them many at once; the rows are in their order."""
+    odd = pc.match_substring_regex(pieces, ODD).to_numpy(zero_copy_only=False)
+    order = np.argsort(odd, kind="stable")
+    several = pieces.take(pa.array(order))
+    n = len(pieces) - int(odd.sum())
+    tables = [align_run(a, b, several[:n], AT_ONCE), align_run(a, b, several[n:], 1)]
+    return pa.concat_tables(tables).take(pa.array(np.argsort(order))).combine_chunks()
 
 
 def blocks_of(batches, size: int):
@@ -134,7 +153,7 @@ def align_blocks(docs: DataFrame, shared_a: Shared, shared_b: Shared) -> DataFra
         for batch in blocks_of(batches, BLOCK):
             cut = pa.array([pieces_of(t) if t else [] for t in batch.column(1).to_pylist()], pa.list_(pa.string()))
             coded = pc.list_flatten(cut).dictionary_encode()
-            table, codes = align_pieces(a, b, coded.dictionary.to_pylist()), coded.indices.to_numpy()
+            table, codes = align_pieces(a, b, coded.dictionary), coded.indices.to_numpy()
             offsets = cut.offsets.to_numpy()
             runs = [codes[i:j] for i, j in zip(offsets, offsets[1:])]
             right = table["right"].to_numpy()

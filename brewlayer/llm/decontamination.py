@@ -56,7 +56,7 @@ def window_hits(table: DataFrame, key: str, window: int, masks: list[np.ndarray]
                 wanted: HashFilter | None = None) -> DataFrame:
     """(key, at, seed, size, words): windows by masked hash, those that ``wanted`` lets through.
 
-    Words are runs of letters, digits and non-ASCII characters, in lower case.  Windows of
+    Words are runs of letters and digits of any script, in lower case.  Windows of
     the sizes ``shorter`` are hashed whole, and their ``words`` filled up with zeros.  Without
     ``wanted`` only those that are a whole text count.
     """
@@ -82,7 +82,9 @@ def window_hits(table: DataFrame, key: str, window: int, masks: list[np.ndarray]
                                 [ids.take(pa.array(row + rows[kept])), pa.array(starts[kept] - offsets[rows[kept]]), pa.array(seeds[kept].view(np.int64)),
                                  pa.array(np.full(len(kept), size, np.int32)), pa.array([p.tobytes() for p in passages], pa.binary())], names=names)
 
-    return table.select(F.col(key).cast("long"), F.lower("text")).mapInArrow(scan, f"{key} long, at long, seed long, size int, words binary")
+    # What isn't ASCII counts as letters from here on, so other punctuation and spaces go first.
+    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\x00-\x7F]+", " ")
+    return table.select(F.col(key).cast("long"), plain).mapInArrow(scan, f"{key} long, at long, seed long, size int, words binary")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, swapped: int = 2) -> DataFrame:
@@ -118,3 +120,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     return (places.groupBy("doc_id").agg(best.alias("best"), F.count(F.lit(1)).alias("windows"))
             .select("doc_id", (-F.col("best.item")).alias("item_id"), "windows", (-F.col("best.at")).alias("first_word"),
                     F.col("best.same_words").alias("same_words")))
+
+
+def leaking_documents(docs: DataFrame, benchmark: DataFrame, window: int = 13, swapped: int = 2, phrase: int = 4, rare: float = 1e-4, few: int = 10) -> DataFrame:
+    """doc_id of the documents to leave out of training.
+
+    These hold ``window`` words of an item, or the whole of a shorter one that is no common
+    phrase: it has at least ``phrase`` words, and at most a share ``rare`` of all documents, or
+    ``few`` of them, hold it.
+    """
+    found = benchmark_passages(docs, benchmark, window, swapped)
+    passages = found.where(F.col("same_words") >= window - swapped).select("doc_id")
+    short = found.where(F.col("same_words").between(phrase, window - swapped - 1))
+    most = max(few, int(rare * docs.count()))
+    rarely = short.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= most)
+    return passages.unionByName(short.join(rarely, "item_id", "left_semi").select("doc_id")).distinct()

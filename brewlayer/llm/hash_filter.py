@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..staging import stage
+
 BITS = 24  # 2 MB
 
 
@@ -29,3 +31,23 @@ class HashFilter:
         slots = hashes >> np.uint64(64 - BITS)
         words = self.words.value.view(np.uint64)[(slots >> np.uint64(6)).astype(np.int64)]
         return (words >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+
+def leave_out(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` without those whose ``key`` is among ``ids``.
+
+    Only rows that a filter of these ids lets through are joined with them, so most rows,
+    with their long texts, stay where they are.
+    """
+    ids = stage(ids.select(key).distinct(), "left-out-ids")
+    known = HashFilter(ids, F.xxhash64(key))
+
+    @F.pandas_udf("boolean")
+    def may_be_known(hashes):
+        import pandas as pd
+
+        return pd.Series(known.passes(hashes.to_numpy().view(np.uint64)))
+
+    asked = rows.withColumn("__known", may_be_known(F.xxhash64(key)))
+    joined = asked.where("__known").join(ids, key, "left_anti")
+    return asked.where("NOT __known").unionByName(joined).drop("__known")

@@ -103,9 +103,9 @@ def set_identity(docs: DataFrame, width: int, percent: int | None = None) -> Dat
 
 
 def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(doc_id, part, grams): the n-grams of the documents in ``wanted``, by part of the order.
+    """(doc_id, part, grams): the n-grams of the documents in ``wanted`` and of a few others, by part of the order.
 
-    A document whose row is stored more than once gives each part once.
+    A document whose row is stored more than once gives each part as often.
     """
     asked = HashFilter(wanted, F.xxhash64("doc_id"))
 
@@ -122,8 +122,7 @@ def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                                              names=["doc_id", "part", "grams"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("hash", F.xxhash64("doc_id"))
-    parts = rows.mapInArrow(cut, "doc_id long, part int, grams binary").join(wanted, "doc_id", "left_semi")
-    return parts.dropDuplicates(["doc_id", "part"])
+    return rows.mapInArrow(cut, "doc_id long, part int, grams binary")
 
 
 def similar(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -142,8 +141,11 @@ def similar_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame
 
     left = parts.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("left"))
     right = parts.select(F.col("doc_id").alias("b"), "part", F.col("grams").alias("right"))
-    partial = pairs.join(left, "a").join(right, ["b", "part"]).withColumn("shared", overlap("left", "right"))
-    summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+    # Both joins deal the parts out by the same keys, so they are shuffled once.
+    by_part = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    partial = by_part.join(left, ["a", "part"]).join(right, ["b", "part"]).withColumn("shared", overlap("left", "right"))
+    once = partial.groupBy("a", "b", "n_a", "n_b", "part").agg(F.max("shared").alias("shared"))  # rows may be stored twice
+    summed = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return summed.where(similar(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
@@ -198,7 +200,7 @@ def links_in_blocks(members: DataFrame, parts: DataFrame, percent: int) -> DataF
     def compare(frame):
         import pandas as pd
 
-        texts = frame.groupby(["n", "doc_id"], sort=True)
+        texts = frame.drop_duplicates(["doc_id", "part"]).groupby(["n", "doc_id"], sort=True)
         first = texts.first().reset_index()
         grams = [np.concatenate([np.frombuffer(x, np.uint64) for x in own]) for _, own in texts["grams"]]
         found = links_between(first["doc_id"].to_list(), first["n"].to_numpy(), first["label"].to_list(), first["side"].to_numpy() == 0, grams, percent)

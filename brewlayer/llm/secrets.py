@@ -1,29 +1,30 @@
 """Finds credentials in texts; a random forest removes what only looks like one.
 
-Any long run of key characters is a candidate, and so is any value that is assigned to a
-credential's name, however short and whatever its characters.  The forest judges it by its length, by
-how often its characters change kind, by how much of it common words of the corpus cover,
-by path signs and by the words before it.  It learns from labelled findings: known key
-formats and values assigned to a credential's name are right, plain words and parts of
-paths are false.  Other findings are left for the forest to decide.
+Candidates are long runs of key characters, shorter ones that mix letters with digits,
+passwords inside URLs, and any value that is assigned to a credential's name, however short
+or long and whatever its characters.  The forest judges a candidate by its length, by how
+often its characters change kind, by how much of it common words of the corpus cover, by
+signs of paths, code and digests, and by the words around it.  It learns from labelled
+findings: made-up ones of every kind, and those of the corpus whose kind is beyond doubt.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..staging import stage
 from .workers import ready_workers
 
-SHORTEST = 16
-CANDIDATE = re.compile(r"(?<![^\W_])[A-Za-z0-9+/_\-]{%d,}={0,2}(?!\w)" % SHORTEST)
+CANDIDATE = re.compile(r"(?<![^\W_])(?:[A-Za-z0-9+/_\-]{16,}={0,2}|(?=[A-Za-z+/_\-]*[0-9])(?=[0-9+/_\-]*[A-Za-z])[A-Za-z0-9+/_\-]{8,15})(?!\w)")
 # Public formats of access keys and tokens.
 KEY_FORMAT = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|glpat-[\w-]{20}|sk_live_[A-Za-z0-9]{24,}")
 CREDENTIAL = re.compile(r"passw|pwd|secret|token|api.?key|access.?key|auth|bearer|credential", re.I)
@@ -31,8 +32,12 @@ ASSIGNED = re.compile(r"(passw\w*|pwd|secret|token|\w*key|auth\w*|bearer|credent
 # A value, in quotes or up to the next space, that is given to a credential's name.
 GIVING = re.compile(r"[=:]+>?")
 NAME = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|secret|private|auth)[_\- ]?key|credential)[\"']?\s{0,3}$", re.I)
-GIVEN = re.compile(r"""\s{0,3}(?:"([^"\r\n]{1,200})"|'([^'\r\n]{1,200})'|([^\s"'<>,;]+))""")
+GIVEN = re.compile(r"""\s{0,3}(?:"([^"\r\n]+)"|'([^'\r\n]+)'|([^\s"'<>,;]+))""")
+IN_URL = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
 PATH = re.compile(r"://|www\.|/\w+/|\.\w{2,4}$")
+CODE = re.compile(r"[A-Za-z_][\w.]*[(\[]|[A-Za-z_]\w*(\.[A-Za-z_]\w*)+$|\$?\{")  # a call, a subscript, an attribute, a placeholder
+UUID = re.compile(r"[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}", re.I)
+HEX = re.compile(r"[0-9a-f]+", re.I)
 KINDS = str.maketrans({c: k for k, group in (("a", "abcdefghijklmnopqrstuvwxyz"), ("A", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("0", "0123456789"))
                        for c in group})
 
@@ -44,20 +49,37 @@ class Finding:
     word: str  # everything up to the next white space
     before: str  # text in front of the value
 
+    @property
+    def quoted(self) -> bool:
+        return self.before[-1:] in ("'", '"')
 
-def candidate_spans(text: str):
-    """Where candidate values stand, in order and apart; a given value counts whole."""
-    given = []
+    @property
+    def in_url(self) -> bool:
+        return bool(re.search(r"://[^\s/@]*:$", self.before))
+
+    def neighbours(self) -> list[str]:
+        """The last words before the value, in lower case."""
+        return re.findall(r"[a-z]+", self.before.lower())[-3:]
+
+
+def given_spans(text: str) -> list[tuple[int, int]]:
+    """Where passwords in URLs and values given to a credential's name stand, in order and apart."""
+    spans = [m.span(1) for m in IN_URL.finditer(text)] if "://" in text else []
     for sign in GIVING.finditer(text):
         match = NAME.search(text[max(sign.start() - 24, 0) : sign.start()]) and GIVEN.match(text, sign.end())
-        if not match or given and sign.start() < given[-1][1]:
-            continue
-        start, end = match.span(match.lastindex)
-        if match.lastindex == 3:
-            end = start + len(text[start:end].rstrip(".)]}"))
-        if start < end:
-            given.append((start, end))
-    at = 0
+        if match:
+            start, end = match.span(match.lastindex)
+            spans.append((start, start + len(text[start:end].rstrip(".)]}")) if match.lastindex == 3 else end))
+    apart = []
+    for start, end in sorted(spans):
+        if start < end and (not apart or start >= apart[-1][1]):
+            apart.append((start, end))
+    return apart
+
+
+def candidate_spans(text: str):
+    """Where candidate values stand, in order and apart; a given value counts whole."""
+    given, at = given_spans(text), 0
     for match in CANDIDATE.finditer(text):
         while at < len(given) and given[at][0] <= match.start():
             yield given[at]
@@ -78,30 +100,81 @@ def candidates(text: str | None):
 
 
 def label(finding: Finding) -> int:
-    """1 for a credential, 0 for a false positive, -1 where it isn't known."""
-    if KEY_FORMAT.fullmatch(finding.value):
+    """1 for a credential, 0 for a false positive, -1 where it isn't beyond doubt."""
+    value = finding.value
+    if KEY_FORMAT.fullmatch(value):
         return 1
-    if len(finding.value) < SHORTEST and (finding.value.isdigit() or finding.value.isalpha()) and finding.before[-1:] not in ("'", '"'):
-        return 0  # as in "token: 12" or "the secret: patience"
-    if ASSIGNED.search(finding.before):
-        return 1 if re.search(r"\d", finding.value) else -1
-    plain = finding.value.isalpha() and (finding.value[1:].islower() or finding.value.isupper())
-    return 0 if plain or PATH.search(finding.word) else -1
-
-
-def describe(finding: Finding, common: frozenset) -> tuple:
-    """What the forest sees of a finding."""
-    value, size = finding.value, len(finding.value)
+    if not finding.quoted and not finding.in_url and (CODE.match(value) or value.isdigit() or value.isalpha()):
+        return 0  # as in "token = lexer.next()", "token: 12" or "the secret: patience"
+    if finding.in_url or ASSIGNED.search(finding.before):
+        return 1 if re.search(r"\d", value) and not UUID.fullmatch(value) else -1
+    plain = value.isalpha() and (value[1:].islower() or value.isupper())
+    return 0 if plain or PATH.search(finding.word) or UUID.fullmatch(value) or HEX.fullmatch(value) and len(value) in (32, 40, 64) else -1
+
+
+def describe(finding: Finding, common: frozenset, odds: dict) -> tuple:
+    """What the forest sees of a finding; ``odds`` say how much a word before it speaks for a credential."""
+    value, size = finding.value[:1000], len(finding.value)
+    seen = len(value)
     kinds = value.translate(KINDS)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     lower, covered, at = value.lower(), 0, 0
-    while at < size:
-        step = next((n for n in range(min(8, size - at), 2, -1) if lower[at : at + n] in common), 0)
+    while at < seen:
+        step = next((n for n in range(min(8, seen - at), 2, -1) if lower[at : at + n] in common), 0)
         covered += step
         at += step or 1
-    return (size, changes / size, len(set(value)) / size, covered / size, kinds.count("0") / size, kinds.count("A") / size,
-            bool(PATH.search(finding.word)), value.count("/") / size, bool(CREDENTIAL.search(finding.before)),
-            finding.before.rstrip("\"' ")[-1:] in ("=", ":"))
+    given = finding.in_url or bool(NAME.search(re.split(r"[=:]+>?\s*[\"']?$", finding.before)[0]))
+    return (size, changes / seen, len(set(value)) / seen, covered / seen, kinds.count("0") / seen, kinds.count("A") / seen,
+            bool(PATH.search(finding.word)), value.count("/") / seen, bool(CREDENTIAL.search(finding.before)),
+            finding.before.rstrip("\"' ")[-1:] in ("=", ":"), bool(CODE.match(value)) and not finding.quoted, bool(UUID.fullmatch(value)),
+            bool(HEX.fullmatch(value)), given, finding.quoted or finding.in_url, sum(odds.get(w, 0.0) for w in finding.neighbours()))
+
+
+# Lines around made-up values: {real} becomes a credential, {key} one of a public format, {w} a
+# word of the corpus, {r} a rare one, {d} a number, {h32} and so on a digest, {u} a UUID.
+REAL_LINES = ('password = "{real}"', "password: {real}", "PASSWORD={real}", 'db_password="{real}"', "{{'pwd': '{real}'}}", "pwd={real}; {w}", 'api_key = "{real}"',
+              "export API_KEY={real}", 'token = "{real}"', "token: {real}", '"client_secret": "{real}"', "secret_key={real}", "auth_token='{real}'",
+              "{w}://{w}:{real}@{w}.example/{w}", "access key: {real}", "{w}_secret = '{real}'",
+              "{w} {key} {w}", "{key}", "{w}={key}")
+FALSE_LINES = ("commit {h40}", "{w} in {h40} by {w}", "sha256 {h64}", "digest: {h64}", "checksum={h32}", "md5 {h32} {w}", "etag \"{h32}\"", "id {u}", "request_id={u}", "{w} = \"{u}\"",
+               "token = {w}.{w}()", "token = {w}_{w}{d}({w}, {w})", "secret = {w}[{d}]", "password = {w}.{w}", "api_key = {w}.{w}_{w}[\"{w}\"]", "token = next({w})", "token: {d}", "the secret: {w}",
+               "password: {w}", "password = {w}", "the secret: {r}", "password: {r}", "token: {r} {w}", "passwd={r}", "{r}{r}{r} {r}", "secret = {r}.{r}({r})", "/{w}/{w}/{w}/{w}{d}.txt", "http://{w}.example/{w}/{w}{d}", "{w}-{w}-{w}-{w}", "{w}_{w}_{w}_{d}", "{w} {w}{d}{d} {w}", "version {w}{d}-{d}",
+               "key: {w}_{w}_{w}{d}", "author: {w}{d}{d}", "max_tokens = {d}", "{w}{w}{w}{w}{w}", "token = ${{{w}}}", "tokens = {w}{d}.{w}({w})")
+
+
+def made_up_findings(common: frozenset, per_line: int = 60) -> list[tuple[int, Finding]]:
+    """Labelled findings from the lines above, with words of the corpus in them; the same each time."""
+    rng = random.Random(11)
+    words = sorted(common) or ["some", "word", "other", "name"]
+    chars = lambda letters, low, high: "".join(rng.choice(letters) for _ in range(rng.randint(low, high)))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    hexes = lambda n: chars("0123456789abcdef", n, n)
+
+    def real():
+        w = rng.choice(words)
+        return rng.choice([w + chars("0123456789", 1, 4), w + rng.choice("0123456789") + rng.choice(words), w.title() + chars("0123456789!?$#", 2, 5), chars(letters + "0123456789", 6, 40),
+                           chars(letters + letters.upper() + "0123456789", 8, 64), chars(letters + "0123456789!%^&*+-$#", 5, 24), hexes(32), hexes(40), hexes(40),
+                           chars(letters.upper() + "0123456789", 16, 24), "-".join([w, rng.choice(words), chars("0123456789", 2, 3)])])
+
+    found = []
+    capitals, both = letters.upper() + "234567", letters + letters.upper() + "0123456789"
+    rare = lambda: "".join(rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(rng.randint(2, 5)))
+    for answer, lines in ((1, REAL_LINES), (0, FALSE_LINES)):
+        for line in lines * per_line:
+            secret = rng.choice(["AKIA" + chars(capitals, 16, 16), "ghp_" + chars(both, 36, 36), "sk_live_" + chars(both, 24, 30)]) if "{key}" in line else real()
+            parts = {"{real}": lambda: secret, "{key}": lambda: secret, "{r}": rare, "{w}": lambda: rng.choice(words), "{d}": lambda: chars("0123456789", 1, 4), "{u}": lambda: "-".join(map(hexes, (8, 4, 4, 4, 12))),
+                     "{h32}": lambda: hexes(32), "{h40}": lambda: hexes(40), "{h64}": lambda: hexes(64), "{{": lambda: "{", "}}": lambda: "}"}
+            text = f"{rng.choice(words)} {rng.choice(words)} " * rng.randint(0, 2) + re.sub(r"\{\w+\}|\{\{|\}\}", lambda m: parts[m[0]](), line)
+            found += [(answer, f) for f in candidates(text) if not answer or f.value == secret]
+    return found
+
+
+def word_odds(findings: list[tuple[int, list[str]]]) -> dict[str, float]:
+    """Log odds of a credential after each word that stands before several labelled findings."""
+    seen = {0: Counter(), 1: Counter()}
+    for answer, words in findings:
+        seen[answer].update(set(words))
+    return {w: float(np.log((seen[1][w] + 1) / (seen[0][w] + 1))) for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] >= 20}
 
 
 class Forest:
@@ -141,18 +214,16 @@ class Forest:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    forest: Forest | None
+    forest: Forest
     common: frozenset
+    odds: dict = field(default_factory=dict)
     least: float = 0.5
 
     def scan(self, text: str | None) -> list[tuple[int, int, float]]:
         """(start, length, score) of the credentials in a whole text."""
         found = []
         for one in candidates(text):
-            if self.forest is None:
-                score = float(label(one) == 1)
-            else:
-                score = self.forest.score(describe(one, self.common))
+            score = self.forest.score(describe(one, self.common, self.odds))
             if score >= self.least:
                 found.append((one.start, len(one.value), score))
         return found
@@ -179,28 +250,25 @@ def common_words(docs: DataFrame, most: int = 5000) -> frozenset:
     return frozenset(r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(most).collect())
 
 
-def train_secret_scanner(docs: DataFrame, per_label: int = 5000) -> SecretScanner:
-    """Fit the forest on up to ``per_label`` right and as many false labelled findings, drawn by hash.
-
-    Where one kind is missing, findings are judged by their label alone.
-    """
+def train_secret_scanner(docs: DataFrame, per_label: int = 2000) -> SecretScanner:
+    """Fit the forest on made-up findings and on up to ``per_label`` right and as many false ones of ``docs``, drawn by hash."""
     ready_workers(docs.sparkSession)
     common = common_words(docs)
+    made_up = made_up_findings(common)
+    odds = word_odds([(answer, one.neighbours()) for answer, one in made_up])
 
     def findings(batches):
         for batch in batches:
-            rows = [(label(one), one.value, list(map(float, describe(one, common)))) for text in batch["text"] for one in candidates(text)
-                    if label(one) >= 0]
+            rows = [(answer, one.value, list(map(float, describe(one, common, odds)))) for text in batch["text"] for one in candidates(text)
+                    for answer in [label(one)] if answer >= 0]
             yield pd.DataFrame(rows, columns=["label", "value", "row"])
 
-    labelled = docs.select("text").mapInPandas(findings, "label int, value string, row array<double>")
-    order = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value"), "value"))
-    drawn = (labelled.dropDuplicates(["value"]).withColumn("nth", order).where(F.col("nth") <= per_label)
-             .select("label", "row").collect())
-    right = np.array([r["label"] for r in drawn])
-    if len(set(right)) < 2:
-        return SecretScanner(None, common)
-    return SecretScanner(Forest(np.array([r["row"] for r in drawn]), right), common)
+    # Values are stored as hashes only.
+    labelled = stage(docs.select("text").mapInPandas(findings, "label int, value string, row array<double>")
+                     .withColumn("value", F.xxhash64("value")).dropDuplicates(["value"]), "labelled-findings")
+    drawn = [r for answer in (0, 1) for r in labelled.where(F.col("label") == answer).orderBy("value").limit(per_label).collect()]
+    rows = [describe(one, common, odds) for _, one in made_up] + [r["row"] for r in drawn]
+    return SecretScanner(Forest(np.array(rows, dtype=float), np.array([answer for answer, _ in made_up] + [r["label"] for r in drawn])), common, odds)
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
