@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..operators.clusters import linked_components
 from ..staging import stage
 from .hash_filter import HashFilter
+from .memo import free_worker
 from .word_hashes import mix, shingles, word_hashes
 from .workers import ready_workers
 
@@ -84,6 +85,7 @@ def set_identity(docs: DataFrame, width: int, percent: int | None = None) -> Dat
     fragments = Fragments(percent) if percent else None
 
     def summarise(batches):
+        free_worker()
         for batch in batches:
             rows, sent = [], []
             for grams in gram_sets(batch.column(1), width):
@@ -110,6 +112,7 @@ def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     asked = HashFilter(wanted, F.xxhash64("doc_id"))
 
     def cut(batches):
+        free_worker()
         bounds = (np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS))
         for batch in batches:
             batch = batch.filter(pa.array(asked.passes(batch.column(2).to_numpy().view(np.uint64))))
@@ -200,6 +203,7 @@ def links_in_blocks(members: DataFrame, parts: DataFrame, percent: int) -> DataF
     def compare(frame):
         import pandas as pd
 
+        free_worker()
         texts = frame.drop_duplicates(["doc_id", "part"]).groupby(["n", "doc_id"], sort=True)
         first = texts.first().reset_index()
         grams = [np.concatenate([np.frombuffer(x, np.uint64) for x in own]) for _, own in texts["grams"]]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
 
 class Memo(dict):
     """``memo[key]`` computes ``make(key)`` once and then remembers it.
@@ -48,3 +51,17 @@ class Shared:
         if key not in self._built:
             self._built[key] = build(self.data.value)
         return self._built[key]
+
+
+def free_worker() -> None:
+    """Forget what work of another kind built in this Python worker, and give its memory back.
+
+    Workers outlive their tasks, and a tokenizer with what it remembers takes hundreds of
+    megabytes.  Where the C library has no call for it, freed memory stays with the worker.
+    """
+    if Shared._built:
+        Shared._built.clear()
+        gc.collect()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .memo import free_worker
 from .workers import ready_workers
 
 FEATURE_BITS = 18
@@ -169,6 +170,7 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
+        free_worker()
         return pd.Series(shared.value.scores(texts))
 
     return docs.withColumn(output, scored(F.col("text")))
