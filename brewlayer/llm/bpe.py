@@ -68,8 +68,8 @@ class WordEncoder:
             pair, token = (vocab[a], vocab[b]), vocab[a + b]
             self.joins[pair] = rank, token
             self.made.setdefault(token, (rank, *pair))
-        self.apart = Memo(lambda key: self.stay_apart(key >> 20, key & 0xFFFFF))
-        self.encoded = Memo(self.encode_chunk, limit=250_000)
+        self.apart = Memo(lambda key: self.stay_apart(key >> 20, key & 0xFFFFF), limit=100_000)
+        self.encoded = Memo(self.encode_chunk, limit=100_000)
 
         specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = {text: np.uint32(i).tobytes() for text, i in specials.items()}
