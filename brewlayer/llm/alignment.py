@@ -14,6 +14,8 @@ summed by Spark.  Each block gets back the counts of its own pairs only.
 from __future__ import annotations
 
 import re
+import uuid
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..staging import stage
 from .bpe import byte_letters
-from .memo import Shared
+from .memo import Shared, give_back
 from .workers import ready_workers
 
 BLOCK = 3_000_000  # characters of texts that are aligned together, unless one is longer
@@ -143,29 +145,36 @@ BLOCKS = ("block string, doc_id array<bigint>, n_a array<bigint>, n_b array<bigi
           "pieces array<array<int>>, links array<array<bigint>>, uses array<bigint>")
 
 
+def align_block(a, b, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A block of texts as one row: their digests, and the links of the block's distinct pieces."""
+    cut = pa.array([pieces_of(t) if t else [] for t in batch.column(1).to_pylist()], pa.list_(pa.string()))
+    coded = pc.list_flatten(cut).dictionary_encode()
+    table, codes = align_pieces(a, b, coded.dictionary), coded.indices.to_numpy()
+    offsets = cut.offsets.to_numpy()
+    runs = [codes[i:j] for i, j in zip(offsets, offsets[1:])]
+    right = table["right"].to_numpy()
+    runs = [r if right[r].all() else r[:0] for r in runs]
+    counts = {c: [int(n[r].sum()) for r in runs] for c in ("n_a", "n_b", "n_groups") for n in [table[c].to_numpy()]}
+    texts = np.array(table["groups"].to_pylist(), dtype=object)
+    hashed = [sha256(";".join(texts[r]).encode()).hexdigest() if len(r) else "" for r in runs]
+    uses = np.bincount(np.concatenate([*runs, codes[:0]]), minlength=len(right))
+    row = {"block": uuid.uuid4().hex, "doc_id": batch.column(0).to_pylist(), **counts, "groups_sha256": hashed, "pieces": runs, "uses": uses}
+    columns = [pa.array([v]) if k == "block" else pa.array([v], t) for (k, v), t in zip(row.items(), SHAPES)]
+    links = pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table["links"].combine_chunks())
+    return pa.RecordBatch.from_arrays([*columns[:7], links, columns[7]], names=[*list(row)[:7], "links", "uses"])
+
+
 def align_blocks(docs: DataFrame, shared_a: Shared, shared_b: Shared) -> DataFrame:
-    """One row per block of texts: their digests, and the links of the block's distinct pieces."""
+    """``align_block`` of all blocks; both tokenizers and what they remember go with the task."""
     def align(batches):
-        import uuid
-        from hashlib import sha256
-
-        a, b = shared_a.get(ByteTokens), shared_b.get(PieceTokens)
-        for batch in blocks_of(batches, BLOCK):
-            cut = pa.array([pieces_of(t) if t else [] for t in batch.column(1).to_pylist()], pa.list_(pa.string()))
-            coded = pc.list_flatten(cut).dictionary_encode()
-            table, codes = align_pieces(a, b, coded.dictionary), coded.indices.to_numpy()
-            offsets = cut.offsets.to_numpy()
-            runs = [codes[i:j] for i, j in zip(offsets, offsets[1:])]
-            right = table["right"].to_numpy()
-            runs = [r if right[r].all() else r[:0] for r in runs]
-            counts = {c: [int(n[r].sum()) for r in runs] for c in ("n_a", "n_b", "n_groups") for n in [table[c].to_numpy()]}
-            texts = np.array(table["groups"].to_pylist(), dtype=object)
-            hashed = [sha256(";".join(texts[r]).encode()).hexdigest() if len(r) else "" for r in runs]
-            uses = np.bincount(np.concatenate([*runs, codes[:0]]), minlength=len(right))
-            row = {"block": uuid.uuid4().hex, "doc_id": batch.column(0).to_pylist(), **counts, "groups_sha256": hashed, "pieces": runs, "uses": uses}
-            columns = [pa.array([v]) if k == "block" else pa.array([v], t) for (k, v), t in zip(row.items(), SHAPES)]
-            links = pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table["links"].combine_chunks())
-            yield pa.RecordBatch.from_arrays([*columns[:7], links, columns[7]], names=[*list(row)[:7], "links", "uses"])
+        a, b = ByteTokens(shared_a.data.value), PieceTokens(shared_b.data.value)
+        try:
+            for batch in blocks_of(batches, BLOCK):
+                yield align_block(a, b, batch)
+                give_back()
+        finally:
+            del a, b
+            give_back()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCKS)
 

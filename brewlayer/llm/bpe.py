@@ -14,6 +14,7 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -150,8 +151,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", output: s
     shared = Shared(docs.sparkSession, vocabulary)
 
     @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.get(WordEncoder).encode)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from shared.in_task(WordEncoder, lambda encoder, texts: texts.map(encoder.encode), batches)
 
     return docs.withColumn(output, encoded(F.col(text)))
 
@@ -162,8 +163,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", outp
     shared = Shared(encoded.sparkSession, vocabulary)
 
     @F.pandas_udf("string")
-    def decoded(batch: pd.Series) -> pd.Series:
-        return batch.map(shared.get(WordEncoder).decode)
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from shared.in_task(WordEncoder, lambda encoder, rows: rows.map(encoder.decode), batches)
 
     return encoded.withColumn(output, decoded(F.col(ids)))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import ctypes
 import gc
 
+import pyarrow as pa
+
 
 class Memo(dict):
     """``memo[key]`` computes ``make(key)`` once and then remembers it.
@@ -52,16 +54,32 @@ class Shared:
             self._built[key] = build(self.data.value)
         return self._built[key]
 
+    def in_task(self, build, work, batches):
+        """Yield ``work(built, batch)`` for all batches of a task; ``built`` lasts no longer than the task.
 
-def free_worker() -> None:
-    """Forget what work of another kind built in this Python worker, and give its memory back.
+        Workers outlive their tasks, and a tokenizer with what it remembers takes hundreds of
+        megabytes that later work needs.
+        """
+        built = build(self.data.value)
+        try:
+            for batch in batches:
+                yield work(built, batch)
+        finally:
+            del built
+            give_back()
 
-    Workers outlive their tasks, and a tokenizer with what it remembers takes hundreds of
-    megabytes.  Where the C library has no call for it, freed memory stays with the worker.
-    """
+
+def give_back() -> None:
+    """Return freed memory to the system, as far as the C library has a call for it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def free_worker() -> None:
+    """Forget what work of another kind built in this Python worker, and give its memory back."""
     if Shared._built:
         Shared._built.clear()
-        gc.collect()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        give_back()
