@@ -30,7 +30,6 @@ from .word_hashes import mix, word_hashes
 from .workers import ready_workers
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)  # stand before and after the words of a text
-HALF = np.uint64(32)
 PENDING = 4_000_000  # words whose pairs a task counts before it passes them on
 
 
@@ -46,9 +45,15 @@ def with_ends(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, before, stops + 1
 
 
-def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Hashes that sort pairs by their first word."""
-    return (mix(before) >> HALF << HALF) | (mix(tokens + np.uint64(1)) >> HALF)
+def pair_hashes(before: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes whose first ``bits`` depend on a pair's first word only, all others on both words.
+
+    So all pairs of a first word share a bucket, and it may be followed by any number of
+    different words without two pairs being taken for one.
+    """
+    first = mix(before)
+    own = np.uint64(64 - bits)
+    return (first >> own << own) | (mix(first + mix(tokens + np.uint64(1))) >> np.uint64(bits))
 
 
 def summed(hashes: np.ndarray, *columns: np.ndarray) -> tuple:
@@ -146,7 +151,7 @@ class PairModel:
         alone = (after - taken) / total + rest / (self.n_words + 1)
         share = np.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
-        pairs, of_pair = np.unique(pair_hashes(before, tokens), return_inverse=True)
+        pairs, of_pair = np.unique(pair_hashes(before, tokens, self.bits), return_inverse=True)
         together, = self.look_up(self.pairs, "pair", pairs, ["count"])
         less = np.where(together > 0, self.pair_discounts[np.clip(together, 1, 3).astype(int) - 1], 0)
         firsts, of_first = np.unique(mix(before), return_inverse=True)
@@ -172,12 +177,14 @@ def train_pair_model(docs: DataFrame, bits: int = 8) -> PairModel:
     def count(batches):
         def passed_on():
             before, tokens = (np.concatenate(side) for side in zip(*pending))
-            hashes, at, n = summed(pair_hashes(before, tokens), np.ones(len(tokens), np.uint32))
-            before, tokens = before[at], tokens[at]
+            _, at, n = summed(pair_hashes(before, tokens, bits), np.ones(len(tokens), np.uint32))
+            # Sorted by its hash, a first word is sent once for all that follow it.
+            firsts = mix(before[at])
+            order = np.argsort(firsts, kind="stable")
+            before, tokens, n = before[at][order], tokens[at][order], n[order]
             rows = []
-            for bucket, part in enumerate(dealt(hashes, bits)):
+            for bucket, part in enumerate(dealt(firsts[order], bits)):
                 if part.start < part.stop:
-                    # Pairs are sorted by their first word, which is sent once for all that follow it.
                     starts = np.flatnonzero(np.concatenate([[True], before[part][1:] != before[part][:-1]]))
                     runs = np.diff(starts, append=part.stop - part.start).astype(np.uint32)
                     rows.append((bucket, before[part][starts].tobytes(), runs.tobytes(), tokens[part].tobytes(), n[part].astype(np.uint32).tobytes()))
@@ -202,7 +209,7 @@ def train_pair_model(docs: DataFrame, bits: int = 8) -> PairModel:
     def merge_pairs(table: pa.Table) -> pa.Table:
         before = np.repeat(joined(table, "firsts", np.uint64), joined(table, "runs", np.uint32))
         tokens = joined(table, "seconds", np.uint64)
-        hashes, at, n = summed(pair_hashes(before, tokens), joined(table, "counts", np.uint32).astype(np.int64))
+        hashes, at, n = summed(pair_hashes(before, tokens, bits), joined(table, "counts", np.uint32).astype(np.int64))
         before, tokens = before[at], tokens[at]
         firsts, of_first = np.unique(mix(before), return_inverse=True)
         kinds = [np.bincount(of_first, weights=n == 1, minlength=len(firsts)), np.bincount(of_first, weights=n == 2, minlength=len(firsts)),

@@ -88,3 +88,9 @@ def test_no_training_texts(spark, docs_of):
     rows = sorted(score_texts(docs, train_pair_model(docs.limit(0))).collect())
     assert [tuple(r) for r in rows] == [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)]
     assert score_texts(docs.limit(0), train_pair_model(docs)).count() == 0
+
+
+def test_one_word_before_many_different_ones(spark, docs_of):
+    n = 300_000
+    model = train_pair_model(docs_of([" ".join(f"no {i}" for i in range(n))]))
+    assert (model.n_tokens, model.n_words, model.n_pairs) == (2 * n + 1, n + 2, 2 * n + 1)
