@@ -6,9 +6,11 @@ import json
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from brewlayer.functions import json_pages
 from brewlayer.functions.json_pages import decode_body
 from brewlayer.operators.pages import FailedRunError, decode_pages, page_status, run_records, run_summary
 from brewlayer.plans import bronze, medallion
@@ -252,3 +254,12 @@ def test_full_run_stops_at_a_failed_run_and_reruns_identically(spark, tmp_path):
     from brewlayer.sources.parquet import read_report
     kept = read_report(spark, lake + "/gold/breweries_by_type_country")
     assert sorted(tuple(r) for r in kept.collect()) == report
+
+
+def test_large_batches_of_bodies_are_decoded_in_slices():
+    record = {"id": "x", "name": "n" * 1000}
+    bodies = pa.array([json.dumps([record] * 200), None, "[]", "{"] * 20)
+    slices = list(json_pages._decode_bodies.func(iter([bodies])))
+    assert max(len(s) for s in slices) < 25
+    assert [d["kind"] for s in slices for d in s.to_pylist()] == ["records", "null_body", "empty_array", "not_json"] * 20
+    assert all(len(d["records"]) == 200 and d["records"][0]["name"] == record["name"] for d in slices[0].to_pylist()[::4])
