@@ -23,12 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import session_settings
 from ..staging import stage
 from .bpe import byte_letters
 from .memo import Shared, give_back
-from .workers import ready_workers
+from .workers import BATCH_ROWS, ready_workers
 
 BLOCK = 3_000_000  # characters of texts that are aligned together, unless one is longer
+RUN = 16_000  # distinct pieces whose tokens are held and joined together
 AT_ONCE = 1000  # pieces that are tokenized as one text
 pieces_of = re.compile(r"(?<=[^ ]) (?=\S)").split
 MARK = "▁"  # stands for a space in pieces of the second tokenizer
@@ -123,12 +125,16 @@ def align_run(a, b, pieces: pa.Array, at_once: int) -> pa.Table:
 
 
 def align_pieces(a, b, pieces: pa.Array) -> pa.Table:
-    """``align_run`` of distinct pieces, most of them many at once; the rows are in their order."""
+    """``align_run`` of distinct pieces, most of them many at once; the rows are in their order.
+
+    Tokens take far more memory than what is kept of them, so only a run of pieces has any at a time.
+    """
     odd = pc.match_substring_regex(pieces, ODD).to_numpy(zero_copy_only=False)
     order = np.argsort(odd, kind="stable")
     several = pieces.take(pa.array(order))
     n = len(pieces) - int(odd.sum())
-    tables = [align_run(a, b, several[:n], AT_ONCE), align_run(a, b, several[n:], 1)]
+    runs = [(several[:n], AT_ONCE), (several[n:], 1)]
+    tables = [align_run(a, b, part[at : at + RUN], at_once) for part, at_once in runs for at in range(0, max(len(part), 1), RUN)]
     return pa.concat_tables(tables).take(pa.array(np.argsort(order))).combine_chunks()
 
 
@@ -210,7 +216,8 @@ def align_tokenizers(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: st
     size_b = len(PieceTokens(shared_b.data.value).bytes)
     blocks = stage(align_blocks(docs, shared_a, shared_b), "aligned-blocks")
 
-    in_blocks = stage(blocks.select("block", "links", "uses").mapInArrow(pair_counts, "block string, pair bigint, n bigint"), "pairs-in-blocks")
+    with session_settings(spark, {BATCH_ROWS: "1"}):  # a block has megabytes of links
+        in_blocks = stage(blocks.select("block", "links", "uses").mapInArrow(pair_counts, "block string, pair bigint, n bigint"), "pairs-in-blocks")
     counts = in_blocks.groupBy("pair").agg(F.sum("n").alias("n"))
     # A second id stands in no more pairs than there are first ids.
     highest = F.max("n").over(Window.partitionBy(F.col("pair") % size_b))

@@ -6,9 +6,11 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
+from brewlayer.llm import alignment
 from brewlayer.llm.alignment import align_tokenizers
 from brewlayer.llm.bpe import byte_letters
 
@@ -73,3 +75,15 @@ def test_no_texts(spark, docs_of, tokenizers_dir):
     files = [os.path.join(tokenizers_dir, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert align_tokenizers(docs_of(["a"]).limit(0), *files).count() == 0
     assert [tuple(r) for r in align_tokenizers(docs_of([None]), *files).collect()] == [(0, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_pieces_are_aligned_in_runs_of_bounded_size(tokenizers_dir, monkeypatch):
+    read = lambda name: open(os.path.join(tokenizers_dir, name), "rb").read()
+    a, b = alignment.ByteTokens(read("byte_bpe_50k.json")), alignment.PieceTokens(read("piece_bpe_32k.model"))
+    pieces = pa.array([f"word{i}" if i % 9 else f"\t{i}" for i in range(40_000)])
+    sizes, align_run = [], alignment.align_run
+    monkeypatch.setattr(alignment, "align_run", lambda a, b, part, at_once: sizes.append(len(part)) or align_run(a, b, part, at_once))
+    table = alignment.align_pieces(a, b, pieces)
+    assert max(sizes) < 20_000 and sum(sizes) == len(table) == len(pieces)
+    for i in (0, 1, 17_999, 39_999):
+        assert table.slice(i, 1).to_pylist() == align_run(a, b, pieces[i : i + 1], 1).to_pylist()
