@@ -1,7 +1,8 @@
-"""A fixed-size filter of hashes that tasks ask before they pass rows on.
+"""A small filter of hashes that tasks ask before they pass rows on.
 
-It never turns away a hash that was put in.  The more hashes it holds the more strangers
-it lets through, so a join must follow; its size is the same for any number of hashes.
+It never turns away a hash that was put in, but lets some strangers through, so a join
+must follow.  It grows with the number of hashes up to a fixed size; beyond that, more
+strangers pass.
 """
 
 from __future__ import annotations
@@ -12,23 +13,24 @@ from pyspark.sql import functions as F
 
 from ..staging import stage
 
-BITS = 24  # 2 MB
+MOST_BITS = 27  # 16 MB
+ROOM = 16  # places for each hash, as long as there is room
 
 
 class HashFilter:
     def __init__(self, rows: DataFrame, hashes: Column):
-        """Of the 64-bit integers ``hashes`` in ``rows``; at most 2**BITS / 64 rows come to the driver."""
-        slots = rows.select(F.shiftrightunsigned(hashes, 64 - BITS).alias("slot")).where("slot is not null")
+        """Of the 64-bit integers ``hashes`` in ``rows``, which are read twice; at most 2**MOST_BITS / 64 rows come to the driver."""
+        self.bits = min(max((rows.count() * ROOM).bit_length(), 16), MOST_BITS)
+        slots = rows.select(F.shiftrightunsigned(hashes, 64 - self.bits).alias("slot")).where("slot is not null")
         words = (slots.groupBy(F.shiftrightunsigned("slot", 6).alias("word"))
-                 .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).collect())
-        table = np.zeros(1 << (BITS - 6), dtype=np.int64)
-        for row in words:
-            table[row["word"]] = row["bits"]
+                 .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow())
+        table = np.zeros(1 << (self.bits - 6), dtype=np.int64)
+        table[words["word"].to_numpy()] = words["bits"].to_numpy()
         self.words = rows.sparkSession.sparkContext.broadcast(table)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Which of the hashes (unsigned 64-bit) may have been put in."""
-        slots = hashes >> np.uint64(64 - BITS)
+        slots = hashes >> np.uint64(64 - self.bits)
         words = self.words.value.view(np.uint64)[(slots >> np.uint64(6)).astype(np.int64)]
         return (words >> (slots & np.uint64(63))) & np.uint64(1) == 1
 

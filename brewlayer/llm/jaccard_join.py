@@ -5,6 +5,8 @@ a row of small segments.  Two sets that are similar enough differ in fewer n-gra
 there are fragments, so at least one segment is the same in both: equal segments bring
 candidates together without looking at frequent n-grams at all.  A text sends only as
 many of its segments as this needs, largest first, so short and common ones stay at home.
+Most segments occur in one text only.  These are found first, from four bytes of each, and
+never sent with their texts.
 
 Overlaps of candidates are then counted part by part of the order, each part on its
 own, and summed per pair.  Every text is compared with the first of those it shares a
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.clusters import linked_components
 from ..staging import stage
@@ -76,10 +79,36 @@ def gram_sets(texts: pa.Array, width: int):
             yield np.unique(one)
 
 
-def set_identity(docs: DataFrame, width: int, percent: int | None = None) -> DataFrame:
+def repeated_segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``segment``: the first 42 bits, then zeros, of the signatures that rows of ``docs`` have in common.
+
+    Signatures are dealt out by their first ten bits; only the next 32 travel.
+    """
+    fragments = Fragments(percent)
+
+    def deal(batches):
+        free_worker()
+        for batch in batches:
+            sent = [fragments.signatures(grams) for grams in gram_sets(batch.column(0), width) if len(grams)]
+            sent = np.sort(np.concatenate([*sent, np.zeros(0, np.uint64)]))
+            dealt, starts = np.unique(sent >> np.uint64(54), return_index=True)
+            rest = np.split((sent >> np.uint64(22)).astype(np.uint32), starts[1:]) if len(sent) else []
+            yield pa.RecordBatch.from_arrays([pa.array(dealt.astype(np.int32)), pa.array([r.tobytes() for r in rest], pa.binary())],
+                                             names=["top", "rest"])
+
+    def common(rows: pa.Table) -> pa.Table:
+        rest = np.sort(np.concatenate([np.frombuffer(r, np.uint32) for r in rows["rest"].to_pylist()]))
+        again = np.unique(rest[1:][rest[1:] == rest[:-1]]).astype(np.uint64)
+        top = np.uint64(rows["top"][0].as_py())
+        return pa.table({"segment": ((top << np.uint64(54)) | (again << np.uint64(22))).view(np.int64)})
+
+    return docs.select("text").mapInArrow(deal, "top int, rest binary").groupBy("top").applyInArrow(common, "segment long")
+
+
+def set_identity(docs: DataFrame, width: int, percent: int | None = None, wanted: HashFilter | None = None) -> DataFrame:
     """(doc_id, n, a, b) per row: size and 128-bit identity of its n-gram set.
 
-    With ``percent`` also the ``signatures`` for that similarity.
+    With ``percent`` also the ``signatures`` for that similarity which pass ``wanted``.
     """
     fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("a", pa.int64()), ("b", pa.int64())]
     fragments = Fragments(percent) if percent else None
@@ -92,7 +121,8 @@ def set_identity(docs: DataFrame, width: int, percent: int | None = None) -> Dat
                 total, twice = grams.sum(dtype=np.uint64), mix(grams).sum(dtype=np.uint64)
                 rows.append((len(grams), total, twice))
                 if fragments:
-                    sent.append(fragments.signatures(grams).view(np.int64) if len(grams) else np.zeros(0, np.int64))
+                    own = fragments.signatures(grams) if len(grams) else np.zeros(0, np.uint64)
+                    sent.append(own[wanted.passes(own)].view(np.int64))
             table = np.array(rows, dtype=np.uint64).reshape(-1, 3).view(np.int64)
             columns = [batch.column(0), *(pa.array(table[:, i]) for i in range(3))]
             if fragments:
@@ -132,24 +162,44 @@ def similar(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return shared * 100 >= (n_a + n_b - shared) * percent
 
 
-def similar_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, n_a, b, n_b) whose overlap, summed over all parts, is large enough."""
+@F.pandas_udf(T.LongType())
+def overlap(left, right):
+    """How many n-grams two sets share."""
+    import pandas as pd
 
-    @F.pandas_udf("long")
-    def overlap(left, right):
-        import pandas as pd
+    return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                      for x, y in zip(left, right)], dtype="int64")
+
+
+@F.pandas_udf(T.BinaryType())
+def profile(grams):
+    """How many n-grams of a part lie in each 64th of it, 255 for that or more."""
+    import pandas as pd
+
+    cells = (np.frombuffer(x, np.uint64) >> np.uint64(56) & np.uint64(63) for x in grams)
+    return pd.Series([np.minimum(np.bincount(c.astype(np.int64), minlength=64), 255).astype(np.uint8).tobytes() for c in cells], dtype=object)
+
+
+@F.pandas_udf(T.LongType())
+def most_shared(left, right):
+    """How many n-grams two sets with these profiles can share at most."""
+    import pandas as pd
+
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, 64) for x in (left, right))
+    least = np.minimum(a, b)
+    return pd.Series(np.where((least == 255).any(axis=1), 1 << 40, least.sum(axis=1, dtype=np.int64)))
 
-        return pd.Series([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                          for x, y in zip(left, right)], dtype="int64")
 
+def similar_pairs(pairs: DataFrame, parts: DataFrame, percent: int, count=overlap) -> DataFrame:
+    """Those of ``pairs`` (a, n_a, b, n_b) whose overlap, by ``count`` and summed over all parts, is large enough."""
     left = parts.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("left"))
     right = parts.select(F.col("doc_id").alias("b"), "part", F.col("grams").alias("right"))
     # Both joins deal the parts out by the same keys, so they are shuffled once.
     by_part = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    partial = by_part.join(left, ["a", "part"]).join(right, ["b", "part"]).withColumn("shared", overlap("left", "right"))
+    partial = by_part.join(left, ["a", "part"]).join(right, ["b", "part"]).withColumn("shared", count("left", "right"))
     once = partial.groupBy("a", "b", "n_a", "n_b", "part").agg(F.max("shared").alias("shared"))  # rows may be stored twice
     summed = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-    return summed.where(similar(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return summed.where(similar(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "n_a", "b", "n_b")
 
 
 def links_between(ids, sizes, labels, first, grams: list[np.ndarray], percent: int):
@@ -227,7 +277,8 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
     sets = documents.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
 
     # One text of each distinct set sends its segments; texts with an equal segment are candidates.
-    sent = (set_identity(docs, width, percent).where("n > 0").groupBy("n", "a", "b")
+    wanted = HashFilter(stage(repeated_segments(docs, width, percent), "repeated-segments"), F.col("segment"))
+    sent = (set_identity(docs, width, percent, wanted).where(F.size("signatures") > 0).groupBy("n", "a", "b")
             .agg(F.min_by("signatures", "doc_id").alias("signatures"), F.min("doc_id").alias("doc_id"))
             .select("doc_id", "n", F.explode("signatures").alias("signature")))
     first = F.first(F.struct(F.col("doc_id").alias("a"), F.col("n").alias("n_a"))).over(
@@ -238,7 +289,9 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> D
                   .unionByName(shared.select(F.col("b").alias("doc_id"), F.col("n_b").alias("n"))).distinct(), "candidates")
     parts = stage(gram_parts(docs, texts.select("doc_id"), width), "gram-parts")
     pairs = shared.select("a", "n_a", "b", "n_b").distinct().where(similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
-    links = stage(similar_pairs(pairs, parts, percent), "similar-pairs")
+    # Profiles are much smaller than n-grams and rule most pairs out.
+    pairs = stage(similar_pairs(pairs, parts.withColumn("grams", profile("grams")), percent, most_shared), "possible-pairs")
+    links = stage(similar_pairs(pairs, parts, percent).select("a", "b"), "similar-pairs")
     labels = linked_components(links, "a", "b", "doc_id")
 
     # Segments whose texts are not all linked by now may hide more links.

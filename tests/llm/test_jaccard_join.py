@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from brewlayer.llm.jaccard_join import similar_text_groups
+from brewlayer.llm.jaccard_join import repeated_segments, similar_text_groups
 
 from ..conftest import data_dir
 from .conftest import groups_by_brute_force
@@ -50,3 +50,10 @@ def test_a_row_stored_twice_links_no_more_than_once(docs_of):
 
 def test_no_documents_give_no_groups(docs_of):
     assert similar_text_groups(docs_of([])).collect() == []
+
+
+def test_only_segments_of_several_texts_travel(docs_of):
+    apart = [" ".join(f"{i}w{j}" for j in range(200)) for i in range(20)]  # made-up texts without a common word
+    assert repeated_segments(docs_of(apart), 5, 80).count() == 0
+    near = [apart[0] + " and more"]
+    assert 0 < repeated_segments(docs_of(apart + near), 5, 80).count() < 200
