@@ -7,6 +7,9 @@ calibrated: queries drawn from the table are also compared with all rows, and vi
 widen until the wanted share of true neighbours is found.  Answers come from the visited
 leaves only.
 
+Leaves that lie close together stand on one shelf, which is one group of work.  A query goes
+to each shelf once, with the leaves it visits there, and brings back its best rows of them all.
+
 Largest inner product becomes smallest distance by one more coordinate that gives all
 stored vectors the same length.  Scores are always inner products of the original vectors.
 """
@@ -19,6 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +31,9 @@ from .workers import ready_workers
 
 SAMPLE = 20_000  # vectors that the tree is fitted on, at most
 BRANCHES = 8
-PIECE_ROWS = 20_000  # of a leaf that are compared in one task
+SHELF_ROWS = 80_000  # that are compared in one group of work
+SHELF_QUERIES = 80_000  # that ask there; more are dealt out to several groups
+AT_ONCE = 4096  # queries whose matches on a shelf are held together
 TWIN = ("twin_a", "twin_b")  # 128-bit identity of a vector's content
 
 
@@ -129,20 +135,67 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
 def top_matches(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, floors: np.ndarray | None = None):
     """Positions of queries, ids and scores of the ``k`` best ids for each query, or more where many score alike.
 
-    Scores under a query's floor are left out.
+    Scores under a query's floor are left out; where few reach it, all of these may be given.
     """
     found = []
     for start in range(0, len(queries), 256):
-        rough = queries[start : start + 256] @ vectors.T
+        own = queries[start : start + 256]
+        rough = own @ vectors.T
         # A product of matrices may round equal vectors differently: allow for it, then score each alike.
+        slack = 1e-9 * np.maximum(rough.max(axis=1), -rough.min(axis=1))
         least = np.full(len(rough), -np.inf) if floors is None else floors[start : start + 256]
-        if len(vectors) > k:
+        near = rough >= (least - slack)[:, None]
+        if np.count_nonzero(near) > k * len(rough) and len(vectors) > k:
             least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
-        query, row = np.nonzero(rough >= (least - 1e-9 * np.abs(rough).max(axis=1))[:, None])
-        found.append((start + query, ids[row], (vectors[row] * queries[start + query]).sum(axis=1)))
+            near = rough >= (least - slack)[:, None]
+        query, row = np.nonzero(near)
+        found.append((start + query, ids[row], (vectors[row] * own[query]).sum(axis=1)))
     return [np.concatenate(part) for part in zip(*found)]
 
 
+def shelve(filed: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The first shelf of each leaf and how many it fills, from the rows under each leaf.
+
+    Neighbouring leaves share a shelf; one that is too large for a shelf has several of its own.
+    """
+    shelves, shelf, held = {}, 0, 0
+    for leaf, rows in sorted(filed.items()):
+        if held and held + rows > SHELF_ROWS:
+            shelf, held = shelf + 1, 0
+        pieces = -(-rows // SHELF_ROWS)
+        shelves[leaf] = shelf, pieces
+        shelf, held = shelf + pieces - 1, held + rows
+    return shelves
+
+
+def matches_on_shelf(asking: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best rows among those under the leaves it visits."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(asking) and len(rows):
+        rows = rows.sort_by("leaf")
+        vectors, ids, floors = matrix(rows["v"]), rows["vec_id"].to_numpy(), asking["floor"].to_numpy()
+        leaves, starts = np.unique(rows["leaf"].to_numpy(), return_index=True)
+        ends = [*starts[1:], len(rows)]
+        for at in range(0, len(asking), AT_ONCE):
+            some = asking.slice(at, AT_ONCE)
+            queries, visits = matrix(some["v"]), some["leaves"].combine_chunks()
+            who, where, own = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy(), []
+            for leaf, start, end in zip(leaves, starts, ends):
+                here = who[where == leaf]
+                if len(here):
+                    query, vec_id, score = top_matches(queries[here], ids[start:end], vectors[start:end], k, floors[at + here])
+                    own.append((here[query], vec_id, score))
+            if own:
+                query, vec_id, score = (np.concatenate(part) for part in zip(*own))
+                order = np.lexsort((vec_id, -score, query))
+                query, vec_id, score = query[order], vec_id[order], score[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append((at + query[best], vec_id[best], score[best]))
+    query, vec_id, score = (np.concatenate(part) for part in zip(*found))
+    twins = {name: asking[name].to_numpy()[query] if len(query) else np.zeros(0, np.int64) for name in TWIN}
+    return pa.table({**twins, "vec_id": vec_id, "score": score})
+
+
 def nearest_of_all(stored: DataFrame, own: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """(query, leaf) of the true ``k`` nearest other rows for each of a bounded set of queries with ids ``own``."""
     shared = stored.sparkSession.sparkContext.broadcast((own, queries))
@@ -203,39 +256,43 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 20, key: str
     stored = stage(stored.withColumn("leaf", leaf_of("v")), "vectors-filed")
     visits = visits_for_recall(tree, stored, k, recall, calibration_queries)
 
-    sizes = stored.groupBy("leaf").count()
-    tree.filed = {row["leaf"]: row["count"] for row in sizes.collect()}
-    known = spark.sparkContext.broadcast((tree, sample, tree.leaf_of(sample)))
+    tree.filed = {row["leaf"]: row["count"] for row in stored.groupBy("leaf").count().collect()}
+    shelves = shelve(tree.filed)
+    known = spark.sparkContext.broadcast((tree, sample, tree.leaf_of(sample), shelves))
 
-    @F.pandas_udf("leaves array<long>, floor double")
+    @F.pandas_udf("visits array<struct<shelf: int, leaves: array<long>>>, floor double")
     def plan(vectors: pd.Series) -> pd.DataFrame:
-        """The leaves to visit, and a score that k + 1 of their rows reach, so that others needn't leave their task."""
-        tree, rows, filed = known.value
+        """The leaves to visit by shelf, and a score that k + 1 of their rows reach, so that others needn't leave their task."""
+        tree, rows, filed, shelves = known.value
         plans = []
         for v in vectors:
-            leaves = tree.best_leaves(v, visits, k + 1)
+            leaves, by_shelf = tree.best_leaves(v, visits, k + 1), {}
+            for leaf in leaves:
+                first, pieces = shelves.get(leaf, (0, 0))  # leaves without rows stand nowhere
+                for shelf in range(first, first + pieces):
+                    by_shelf.setdefault(shelf, []).append(leaf)
             scores = (rows @ v)[np.isin(filed, leaves)]
-            plans.append((leaves, np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf))
-        return pd.DataFrame(plans, columns=["leaves", "floor"])
+            plans.append(([{"shelf": shelf, "leaves": own} for shelf, own in by_shelf.items()],
+                          np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf))
+        return pd.DataFrame(plans, columns=["visits", "floor"])
+
+    @F.pandas_udf("int")
+    def shelf_of(leaves: pd.Series, ids: pd.Series) -> pd.Series:
+        shelves = known.value[3]
+        return pd.Series([first + vec_id % pieces for vec_id, (first, pieces) in zip(ids, map(shelves.get, leaves))], dtype="int32")
 
-    # Equal queries are searched once; crowded leaves are compared in pieces.
-    pieces = sizes.select("leaf", F.ceil(F.col("count") / PIECE_ROWS).cast("int").alias("pieces"))
+    # Equal queries are searched once.  Planning takes longer than its small input suggests, so it is dealt out to all tasks.
     queries = usable.where(is_query)
-    plans = stage(queries.select(*TWIN, "v").dropDuplicates(list(TWIN)).withColumn("plan", plan("v")).select(*TWIN, "v", "plan.*"), "plans")
-    asked = (plans.select(*TWIN, "v", "floor", F.explode("leaves").alias("leaf")).join(pieces, "leaf")
-             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces"))
-    filed = stored.join(pieces, "leaf").select("vec_id", "v", "leaf", F.pmod("vec_id", F.col("pieces")).cast("int").alias("piece"))
-
-    def compare(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or rows.empty:
-            return pd.DataFrame({TWIN[0]: [], TWIN[1]: [], "vec_id": [], "score": []})
-        query, ids, scores = top_matches(np.stack(asking["v"].to_list()), rows["vec_id"].to_numpy(), np.stack(rows["v"].to_list()),
-                                         k + 1, asking["floor"].to_numpy())
-        return pd.DataFrame({TWIN[0]: asking[TWIN[0]].to_numpy()[query], TWIN[1]: asking[TWIN[1]].to_numpy()[query],
-                             "vec_id": ids, "score": scores})
-
-    found = (asked.groupBy("leaf", "piece").cogroup(filed.groupBy("leaf", "piece"))
-             .applyInPandas(compare, f"{TWIN[0]} long, {TWIN[1]} long, vec_id long, score double"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    apart = queries.select(*TWIN, "v").repartition(tasks, *TWIN).dropDuplicates(list(TWIN))
+    plans = stage(apart.withColumn("plan", plan("v")).select(*TWIN, "v", "plan.*"), "plans")
+    shares = max(-(-plans.count() // SHELF_QUERIES), 1)
+    asked = (plans.select(*TWIN, "v", "floor", F.explode("visits").alias("visit"), F.pmod(TWIN[0], F.lit(shares)).cast("int").alias("share"))
+             .select(*TWIN, "v", "floor", "visit.*", "share"))
+    filed = (stored.select("vec_id", "v", "leaf", shelf_of("leaf", "vec_id").alias("shelf"))
+             .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
+    found = (asked.groupBy("shelf", "share").cogroup(filed.groupBy("shelf", "share"))
+             .applyInArrow(lambda asking, rows: matches_on_shelf(asking, rows, k + 1), f"{TWIN[0]} long, {TWIN[1]} long, vec_id long, score double"))
     best = F.row_number().over(Window.partitionBy(*TWIN).orderBy(F.desc("score"), "vec_id"))
     found = found.withColumn("best", best).where(F.col("best") <= k + 1).drop("best")
 

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,17 @@ def test_copies_odd_vectors_and_few_rows(spark):
     few = neighbours.nearest_neighbours(table.where("vec_id in (1, 100)"), F.col("vec_id") == 1, k=4).collect()
     assert [(r["rank"], r["vec_id"]) for r in few] == [(1, 100)]
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") == 1).collect() == []
+
+
+def test_a_query_goes_to_a_shelf_once_and_brings_back_its_best_rows(monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", 100)
+    shelves = neighbours.shelve({3: 40, 5: 60, 6: 250, 9: 10})
+    assert shelves == {3: (0, 1), 5: (0, 1), 6: (1, 3), 9: (4, 1)}
+    rng = np.random.default_rng(5)
+    vectors, leaves = rng.normal(size=(100, 4)), np.repeat([3, 5], [40, 60])
+    rows = pa.table({"vec_id": np.arange(100), "v": pa.array(vectors.tolist()), "leaf": leaves})
+    asking = pa.table({"twin_a": [7, 8], "twin_b": [1, 2], "v": pa.array(vectors[:2].tolist()), "floor": [-np.inf] * 2, "leaves": [[3, 5], [5]]})
+    found = neighbours.matches_on_shelf(asking, rows, 3).to_pandas().groupby("twin_a")["vec_id"].agg(list).to_dict()
+    scores = vectors[:2] @ vectors.T
+    scores[1, :40] = -np.inf
+    assert found == {7: np.argsort(-scores[0])[:3].tolist(), 8: np.argsort(-scores[1])[:3].tolist()}
