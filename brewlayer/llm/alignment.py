@@ -8,29 +8,30 @@ token lengths are summed up within each piece, and a hash join on (piece, end) f
 ends.
 
 How often two tokens overlap in the whole corpus is first counted within blocks and then
-summed by Spark.  Each block gets back the counts of its own pairs only.
+summed by Spark.  Each block gets back the counts of its own pairs only.  A block is stored in
+many small rows, as readers and writers hold thousands of rows at a time.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import session_settings
 from ..staging import stage
 from .bpe import byte_letters
 from .memo import Shared, give_back
-from .workers import BATCH_ROWS, ready_workers
+from .workers import ready_workers
 
 BLOCK = 3_000_000  # characters of texts that are aligned together, unless one is longer
 RUN = 16_000  # distinct pieces whose tokens are held and joined together
+TOGETHER = 256  # pieces whose links are stored in one row
 AT_ONCE = 1000  # pieces that are tokenized as one text
 pieces_of = re.compile(r"(?<=[^ ]) (?=\S)").split
 MARK = "▁"  # stands for a space in pieces of the second tokenizer
@@ -147,12 +148,27 @@ def blocks_of(batches, size: int):
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
-BLOCKS = ("block string, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, groups_sha256 array<string>, "
-          "pieces array<array<int>>, links array<array<bigint>>, uses array<bigint>")
+STORED = pa.schema({
+    "block": pa.int64(), "doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string(),
+    "pieces": pa.binary(), "first": pa.int32(), "links": pa.binary(), "sizes": pa.binary(), "pair": pa.int64(), "n": pa.int64()})
+STORED_DDL = ("block long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
+              "pieces binary, first int, links binary, sizes binary, pair long, n long")
 
 
-def align_block(a, b, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A block of texts as one row: their digests, and the links of the block's distinct pieces."""
+def stored_rows(block: int, **columns) -> pa.RecordBatch:
+    """Rows of ``STORED`` with these columns; the others are null."""
+    n = len(next(iter(columns.values())))
+    columns["block"] = np.full(n, block)
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in STORED], schema=STORED)
+
+
+def align_block(a, b, block: int, batch: pa.RecordBatch):
+    """Yield a block of texts as small rows of three kinds.
+
+    Each text has one with its digests and the numbers of its pieces.  Each pair of ids that is
+    linked in the block has one with ``n``, how often.  The links of the block's distinct pieces
+    follow in runs of pieces from ``first`` on, as places in the sorted pairs.
+    """
     cut = pa.array([pieces_of(t) if t else [] for t in batch.column(1).to_pylist()], pa.list_(pa.string()))
     coded = pc.list_flatten(cut).dictionary_encode()
     table, codes = align_pieces(a, b, coded.dictionary), coded.indices.to_numpy()
@@ -163,43 +179,58 @@ def align_block(a, b, batch: pa.RecordBatch) -> pa.RecordBatch:
     counts = {c: [int(n[r].sum()) for r in runs] for c in ("n_a", "n_b", "n_groups") for n in [table[c].to_numpy()]}
     texts = np.array(table["groups"].to_pylist(), dtype=object)
     hashed = [sha256(";".join(texts[r]).encode()).hexdigest() if len(r) else "" for r in runs]
+    yield stored_rows(block, doc_id=batch.column(0), **counts, groups_sha256=hashed, pieces=[r.astype(np.int32).tobytes() for r in runs])
+
     uses = np.bincount(np.concatenate([*runs, codes[:0]]), minlength=len(right))
-    row = {"block": uuid.uuid4().hex, "doc_id": batch.column(0).to_pylist(), **counts, "groups_sha256": hashed, "pieces": runs, "uses": uses}
-    columns = [pa.array([v]) if k == "block" else pa.array([v], t) for (k, v), t in zip(row.items(), SHAPES)]
-    links = pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table["links"].combine_chunks())
-    return pa.RecordBatch.from_arrays([*columns[:7], links, columns[7]], names=[*list(row)[:7], "links", "uses"])
+    links = table["links"].combine_chunks()
+    piece = pc.list_parent_indices(links).to_numpy()
+    used = uses[piece] > 0  # not so for pieces of texts without tokens
+    piece = piece[used]
+    pairs, places = np.unique(pc.list_flatten(links).to_numpy()[used], return_inverse=True)
+    yield stored_rows(block, pair=pairs, n=np.bincount(places, weights=uses[piece], minlength=len(pairs)).astype(np.int64))
+
+    sizes, places = np.bincount(piece, minlength=len(right)).astype(np.int32), places.astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    first = np.arange(0, len(sizes), TOGETHER)
+    last = np.minimum(first + TOGETHER, len(sizes))
+    yield stored_rows(block, first=first, links=[places[ends[i] : ends[j]].tobytes() for i, j in zip(first, last)],
+                      sizes=[sizes[i:j].tobytes() for i, j in zip(first, last)])
 
 
 def align_blocks(docs: DataFrame, shared_a: Shared, shared_b: Shared) -> DataFrame:
-    """``align_block`` of all blocks; both tokenizers and what they remember go with the task."""
+    """``align_block`` of all blocks.
+
+    A Python worker keeps its tokenizers for all its tasks: a byte-level one that is dropped
+    leaves what its threads remember behind, some 35 MB each time.
+    """
     def align(batches):
-        a, b = ByteTokens(shared_a.data.value), PieceTokens(shared_b.data.value)
-        try:
-            for batch in blocks_of(batches, BLOCK):
-                yield align_block(a, b, batch)
-                give_back()
-        finally:
-            del a, b
+        a, b = shared_a.get(ByteTokens), shared_b.get(PieceTokens)
+        task = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(blocks_of(batches, BLOCK)):
+            yield from align_block(a, b, task + block, batch)
             give_back()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCKS)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, STORED_DDL)
 
 
-SHAPES = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.string()),
-          pa.list_(pa.list_(pa.int32())), pa.list_(pa.int64())]
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """All 32-bit integers that a binary column holds."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32)
 
 
-def pair_counts(batches):
-    """block, pair and n: how often each pair is linked in a block."""
-    for batch in batches:
-        for i in range(len(batch)):
-            links = batch["links"][i].values
-            uses = batch["uses"][i].values.take(pc.list_parent_indices(links))
-            found = pa.table({"pair": pc.list_flatten(links), "n": uses}).group_by("pair").aggregate([("n", "sum")])
-            found = found.filter(pc.greater(found["n_sum"], 0)).combine_chunks()
-            for part in found.to_batches():
-                block = pa.array([batch["block"][i].as_py()] * len(part), pa.string())
-                yield pa.RecordBatch.from_arrays([block, part["pair"], part["n_sum"]], names=["block", "pair", "n"])
+def finish_block(block: pa.Table, known: pa.Table) -> pa.Table:
+    """The results of a block's texts; ``known`` has n and best of each of its pairs."""
+    known = known.sort_by("pair")
+    texts = block.filter(pc.is_valid(block["pieces"]))
+    runs = block.filter(pc.is_valid(block["links"])).sort_by("first")
+    links, sizes, pieces = unpacked(runs["links"]), unpacked(runs["sizes"]), unpacked(texts["pieces"])
+    piece = np.repeat(np.arange(len(sizes)), sizes)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts["pieces"]).to_numpy() // 4)])
+    sums = {}
+    for name, weights in (("n_links", np.ones(len(known))), ("n_best", known["best"].to_numpy()), ("count_sum", known["n"].to_numpy())):
+        per_piece = np.bincount(piece, weights=weights[links], minlength=len(sizes)).astype(np.int64)
+        sums[name] = np.diff(np.concatenate([[0], np.cumsum(per_piece[pieces])])[ends])
+    return pa.table({c: texts[c] for c in ("doc_id", "n_a", "n_b", "n_groups")} | sums | {"groups_sha256": texts["groups_sha256"]})
 
 
 def align_tokenizers(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
@@ -216,32 +247,12 @@ def align_tokenizers(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: st
     size_b = len(PieceTokens(shared_b.data.value).bytes)
     blocks = stage(align_blocks(docs, shared_a, shared_b), "aligned-blocks")
 
-    with session_settings(spark, {BATCH_ROWS: "1"}):  # a block has megabytes of links
-        in_blocks = stage(blocks.select("block", "links", "uses").mapInArrow(pair_counts, "block string, pair bigint, n bigint"), "pairs-in-blocks")
+    in_blocks = blocks.where("pair IS NOT NULL").select("block", "pair", "n")
     counts = in_blocks.groupBy("pair").agg(F.sum("n").alias("n"))
     # A second id stands in no more pairs than there are first ids.
     highest = F.max("n").over(Window.partitionBy(F.col("pair") % size_b))
     counts = counts.withColumn("best", F.col("n") == highest)
-    known = in_blocks.select("block", "pair").join(counts, "pair")
-
-    def finish(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("pair")
-        pairs, n, best = (known[c].to_numpy() for c in ("pair", "n", "best"))
-        out = []
-        for block in blocks.to_batches():
-            for i in range(len(block)):
-                links = block["links"][i].values
-                piece = pc.list_parent_indices(links).to_numpy()
-                codes = pc.list_flatten(links).to_numpy()
-                at = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
-                found = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)  # not so for pieces of texts without tokens
-                per_piece = [np.bincount(piece, weights=np.where(found, w, 0), minlength=len(links)).astype(np.int64)
-                             for w in ((np.ones(len(codes)), best[at], n[at]) if len(pairs) else [np.zeros(len(codes))] * 3)]
-                runs = block["pieces"][i].values
-                sums = [np.diff(np.concatenate([[0], np.cumsum(p[pc.list_flatten(runs).to_numpy()])])[runs.offsets.to_numpy() - runs.offsets[0].as_py()]) for p in per_piece]
-                own = [block[c][i].values for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")]
-                out.append(pa.table([*own[:4], *map(pa.array, sums), own[4]], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]))
-        return pa.concat_tables(out)
-
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    known = in_blocks.select(F.col("block").alias("in_block"), "pair").join(counts, "pair")
+    texts = blocks.where("pair IS NULL").drop("pair", "n")
+    return texts.groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
+        finish_block, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

@@ -87,3 +87,12 @@ def test_pieces_are_aligned_in_runs_of_bounded_size(tokenizers_dir, monkeypatch)
     assert max(sizes) < 20_000 and sum(sizes) == len(table) == len(pieces)
     for i in (0, 1, 17_999, 39_999):
         assert table.slice(i, 1).to_pylist() == align_run(a, b, pieces[i : i + 1], 1).to_pylist()
+
+
+def test_blocks_are_stored_in_small_rows(tokenizers_dir):
+    read = lambda name: open(os.path.join(tokenizers_dir, name), "rb").read()
+    a, b = alignment.ByteTokens(read("byte_bpe_50k.json")), alignment.PieceTokens(read("piece_bpe_32k.model"))
+    texts = pa.record_batch({"doc_id": range(400), "text": [" ".join(f"word{i * 100 + j}" for j in range(100)) for i in range(400)]})
+    stored = pa.Table.from_batches(alignment.align_block(a, b, 7, texts))
+    assert stored.nbytes > 1_000_000 and stored.nbytes / len(stored) < 2000
+    assert max(len(x) for c in ("pieces", "links", "sizes") for x in stored[c].to_pylist() if x) < 20_000
