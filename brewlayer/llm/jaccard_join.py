@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ..operators.clusters import linked_components
 from ..staging import stage
 from .hash_filter import HashFilter
-from .memo import free_worker
+from .memo import free_worker, tidy
 from .word_hashes import mix, shingles, word_hashes
 from .workers import ready_workers
 
@@ -87,7 +87,6 @@ def repeated_segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
     fragments = Fragments(percent)
 
     def deal(batches):
-        free_worker()
         for batch in batches:
             sent = [fragments.signatures(grams) for grams in gram_sets(batch.column(0), width) if len(grams)]
             sent = np.sort(np.concatenate([*sent, np.zeros(0, np.uint64)]))
@@ -102,7 +101,7 @@ def repeated_segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
         top = np.uint64(rows["top"][0].as_py())
         return pa.table({"segment": ((top << np.uint64(54)) | (again << np.uint64(22))).view(np.int64)})
 
-    return docs.select("text").mapInArrow(deal, "top int, rest binary").groupBy("top").applyInArrow(common, "segment long")
+    return docs.select("text").mapInArrow(tidy(deal), "top int, rest binary").groupBy("top").applyInArrow(common, "segment long")
 
 
 def set_identity(docs: DataFrame, width: int, percent: int | None = None, wanted: HashFilter | None = None) -> DataFrame:
@@ -114,7 +113,6 @@ def set_identity(docs: DataFrame, width: int, percent: int | None = None, wanted
     fragments = Fragments(percent) if percent else None
 
     def summarise(batches):
-        free_worker()
         for batch in batches:
             rows, sent = [], []
             for grams in gram_sets(batch.column(1), width):
@@ -131,7 +129,7 @@ def set_identity(docs: DataFrame, width: int, percent: int | None = None, wanted
             yield pa.RecordBatch.from_arrays(columns, names=[f for f, _ in fields] + ["signatures"] * bool(fragments))
 
     schema = "doc_id long, n long, a long, b long" + ", signatures array<long>" * bool(percent)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(summarise, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(summarise), schema)
 
 
 def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -142,7 +140,6 @@ def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     asked = HashFilter(wanted, F.xxhash64("doc_id"))
 
     def cut(batches):
-        free_worker()
         bounds = (np.arange(1, PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS))
         for batch in batches:
             batch = batch.filter(pa.array(asked.passes(batch.column(2).to_numpy().view(np.uint64))))
@@ -155,7 +152,7 @@ def gram_parts(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                                              names=["doc_id", "part", "grams"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("hash", F.xxhash64("doc_id"))
-    return rows.mapInArrow(cut, "doc_id long, part int, grams binary")
+    return rows.mapInArrow(tidy(cut), "doc_id long, part int, grams binary")
 
 
 def similar(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:

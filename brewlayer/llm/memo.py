@@ -83,3 +83,18 @@ def free_worker() -> None:
     if Shared._built:
         Shared._built.clear()
         give_back()
+
+
+def tidy(work):
+    """``work`` on a task's batches, after which the Python worker gives back what it no longer uses.
+
+    Idle workers stay with their executor for a while, next to those of other steps.
+    """
+    def run(batches):
+        free_worker()
+        try:
+            yield from work(batches)
+        finally:
+            give_back()
+
+    return run

@@ -1,5 +1,6 @@
 import weakref
 
+from brewlayer.llm import memo
 from brewlayer.llm.memo import Shared
 
 
@@ -21,3 +22,11 @@ def test_what_a_task_builds_is_made_once_and_goes_with_the_task(spark, tmp_path)
     assert next(rows) == b"ab" and built[0]() is not None
     assert list(rows) == [b"abab"]
     assert len(built) == 1 and built[0]() is None
+
+
+def test_a_worker_gives_memory_back_once_its_task_ends(monkeypatch):
+    freed = []
+    monkeypatch.setattr(memo, "give_back", lambda: freed.append(1))
+    rows = memo.tidy(lambda batches: (b + 1 for b in batches))(iter([1, 2]))
+    assert next(rows) == 2 and not freed
+    assert list(rows) == [3] and freed == [1]
