@@ -104,17 +104,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     shorter = sorted(r["size"] for r in items.where(F.col("size") < window).select("size").distinct().collect())
     hits = window_hits(docs, "doc_id", window, masks, shorter, HashFilter(items, F.col("seed"))).join(items, ["seed", "size"])
 
-    @F.pandas_udf("int")
-    def same(left, right):
-        import pandas as pd
-
-        if not len(left):
-            return pd.Series([], dtype="int32")
-        pair = [np.frombuffer(b"".join(side), np.uint64).reshape(-1, window) for side in (left, right)]
-        return pd.Series(((pair[0] == pair[1]) & (pair[1] != 0)).sum(axis=1).astype("int32"))
-
+    # Counted by Spark itself: each Python step more would take another worker beside the one that hashes texts.
+    word = lambda side, i: F.substring(side, 8 * i + 1, 8)
+    same = sum(((word("words", i) == word("item_words", i)) & (word("item_words", i) != F.lit(bytes(8)))).cast("int") for i in range(window))
     least = F.when(F.col("size") < window, F.col("size")).otherwise(window - swapped)
-    places = (hits.withColumn("same_words", same("words", "item_words")).where(F.col("same_words") >= least)
+    places = (hits.withColumn("same_words", same).where(F.col("same_words") >= least)
               .groupBy("doc_id", "at").agg(F.max(F.struct("same_words", (-F.col("item_id")).alias("item"))).alias("best")))
     best = F.max(F.struct("best.same_words", "best.item", (-F.col("at")).alias("at")))
     return (places.groupBy("doc_id").agg(best.alias("best"), F.count(F.lit(1)).alias("windows"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-BLOCK = 1 << 20  # bytes of texts that are hashed together, unless one text is longer
+BLOCK = 1 << 18  # bytes of texts that are hashed together, unless one text is longer
 
 
 def mix(x: np.ndarray) -> np.ndarray:
